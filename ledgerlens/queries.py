@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
+from ledgerlens.session import work_dir
 from ledgerlens.sources import tables as t
 
 
@@ -187,3 +189,49 @@ def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_unique_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.daily_unique_customers_approx(t.txn_events(spark, tables_dir))
+
+
+# --- jobs that store output -------------------------------------------------
+# These write below the session's shared folder, in a folder per job and
+# input, replacing what an earlier run of the same job stored there.
+
+def sale_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "sale_file_ingest", tables_dir)
+    return ingest.sale_file_ingest(spark, t.sale_file(spark, tables_dir), out)
+
+
+def sale_file_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "sale_file_incremental_ingest", tables_dir)
+    return ingest.incremental_sale_file_ingest(
+        spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
+        glob=f"{t.SALE_FILE}.parquet")
+
+
+def file_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "file_report_batch", tables_dir)
+    return reports.file_report_batch(spark, t.sale_file(spark, tables_dir), out)
+
+
+def doc_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "doc_report_batch", tables_dir)
+    return reports.doc_report_batch(spark, t.sale_docs(spark, tables_dir),
+                                    t.customer_docs(spark, tables_dir), out)
+
+
+def combined_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "combined_report_batch", tables_dir)
+    return reports.combined_report_batch(spark, t.sale_file(spark, tables_dir),
+                                         t.sale_docs(spark, tables_dir), out)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "dashboard_refresh", tables_dir)
+    return reports.dashboard_refresh(spark, t.sale_file(spark, tables_dir),
+                                     t.txn_events(spark, tables_dir), out)
+
+
+def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored category report of ``file_report_batch``, read back."""
+    out = work_dir(spark, "file_report_batch", tables_dir)
+    reports.file_report_batch(spark, t.sale_file(spark, tables_dir), out)
+    return reports.report_readback(spark, f"{out}/category_analysis")
