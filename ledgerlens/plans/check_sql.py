@@ -264,3 +264,40 @@ SELECT txn_id, ts, ingest_ts, customer_id, product, quantity, price
 FROM t ORDER BY ts DESC, txn_id DESC LIMIT 10"""
 
 STREAM_PRODUCT_REVENUE_SQL = PRODUCT_TXN_REVENUE_SQL
+
+TXN_STREAM_INGEST_SQL = TXN_DEDUP_SQL
+
+# The hourly-arrival watermark: for each ingest hour, one hour before the
+# largest event time of all earlier ingest hours.
+_WATERMARKED = """
+WITH e AS (
+  SELECT *, timezone('UTC', ts) AS ts_u,
+         date_trunc('hour', timezone('UTC', ingest_ts)) AS ih
+  FROM txn_events),
+h AS (SELECT ih, MAX(ts_u) AS mx FROM e GROUP BY ih),
+w AS (SELECT ih, MAX(mx) OVER (ORDER BY ih ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL 1 HOUR AS wm
+      FROM h),
+r AS (SELECT DISTINCT ON (txn_id) e.*, w.wm FROM e JOIN w USING (ih))
+"""
+
+STREAM_HOURLY_SALES_SQL = _WATERMARKED + """
+SELECT date_trunc('hour', ts_u) AS window_start,
+       date_trunc('hour', ts_u) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS transactions_count, SUM(quantity * price) AS revenue
+FROM r
+WHERE wm IS NULL OR date_trunc('hour', ts_u) + INTERVAL 1 HOUR > wm
+GROUP BY 1, 2 ORDER BY 1"""
+
+STREAM_DAILY_SUMMARY_SQL = _WATERMARKED + """
+SELECT date_trunc('day', ts_u) AS window_start,
+       date_trunc('day', ts_u) + INTERVAL 1 DAY AS window_end,
+       COUNT(*) AS transactions_count, SUM(quantity * price) AS daily_revenue,
+       AVG(quantity * price) AS avg_transaction
+FROM r
+WHERE wm IS NULL OR date_trunc('day', ts_u) + INTERVAL 1 DAY > wm
+GROUP BY 1, 2 ORDER BY 1"""
+
+STREAM_LATE_ROWS_SQL = _WATERMARKED + """
+SELECT txn_id, ts, ingest_ts, wm AS watermark
+FROM r WHERE date_trunc('hour', ts_u) + INTERVAL 1 HOUR <= wm"""

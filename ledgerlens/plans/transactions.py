@@ -33,6 +33,15 @@ def utc_date(ts: Column | str = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour(ts: Column | str = "ts") -> Column:
+    """Start of the UTC clock hour of a timestamp."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+
+
 def txn_dedup(txns: DataFrame) -> DataFrame:
     """The stream with redelivered copies removed: one row per ``txn_id``."""
     return one_per_key(txns.select(*TXN_COLUMNS), "txn_id")

@@ -17,6 +17,8 @@ from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
 from ledgerlens.session import work_dir
 from ledgerlens.sources import tables as t
+from ledgerlens.streaming import aggregates, windowed
+from ledgerlens.streaming import ingest as stream_ingest
 
 
 # --- sales file -------------------------------------------------------------
@@ -235,3 +237,57 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "file_report_batch", tables_dir)
     reports.file_report_batch(spark, t.sale_file(spark, tables_dir), out)
     return reports.report_readback(spark, f"{out}/category_analysis")
+
+
+# --- streaming jobs ---------------------------------------------------------
+# The transaction table is read as a stream of arriving Parquet files with an
+# available-now trigger; each call processes what arrived since the previous
+# call (resuming from the checkpoint) and returns the result so far.
+
+def _txn_pipeline(spark: SparkSession, tables_dir: str) -> str:
+    out = work_dir(spark, "txn_stream", tables_dir)
+    stream_ingest.run_txn_ingest(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
+                                 glob=f"{t.TXN_EVENTS}.parquet")
+    return out
+
+
+def txn_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _txn_pipeline(spark, tables_dir)
+    return stream_ingest.read_ingested(spark, f"{out}/table")
+
+
+def stream_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _txn_pipeline(spark, tables_dir)
+    aggregates.run_product_revenue(spark, f"{out}/table", f"{out}/product_revenue",
+                                   f"{out}/product_revenue_checkpoint")
+    return aggregates.rank_products(spark.read.parquet(f"{out}/product_revenue"))
+
+
+def stream_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _txn_pipeline(spark, tables_dir)
+    aggregates.run_kpi_snapshot(spark, f"{out}/table", f"{out}/kpi_snapshot",
+                                f"{out}/kpi_snapshot_checkpoint")
+    return spark.read.parquet(f"{out}/kpi_snapshot")
+
+
+def _window_job(spark: SparkSession, tables_dir: str, name: str, window: str) -> str:
+    out = work_dir(spark, name, tables_dir)
+    windowed.run_window_totals(spark, tables_dir, f"{out}/result", f"{out}/checkpoint",
+                               window=window, lateness="1 hour",
+                               glob=f"{t.TXN_EVENTS}.parquet")
+    return f"{out}/result"
+
+
+def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _window_job(spark, tables_dir, "stream_hourly_sales", "1 hour")
+    return windowed.hourly_totals(windowed.window_totals(spark, out))
+
+
+def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _window_job(spark, tables_dir, "stream_hourly_sales", "1 hour")
+    return windowed.late_rows(spark, out)
+
+
+def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _window_job(spark, tables_dir, "stream_daily_summary", "1 day")
+    return windowed.daily_totals(windowed.window_totals(spark, out))
