@@ -97,16 +97,32 @@ DOC_COLUMNS = ("_id", "date", "product", "category", "quantity", "price",
                "customer_id", "region", "total_value")
 
 
+MAX_PREFIX = 0xFFFFFFFF
+
+
 def _id_prefix(existing: DataFrame) -> int:
     """Leading eight hex digits (a seconds counter) for the new ids.
 
-    Strictly greater than every prefix already in the collection and not
-    below the current time, so new ids never collide with stored ones.
+    Normally the current time, or one more than the largest prefix already
+    stored if that is later. If that would not fit in eight hex digits, the
+    smallest prefix no stored id uses. New ids never collide with stored ones.
     """
     now = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    top = existing.select(F.max(F.conv(F.substring("_id", 1, 8), 16, 10)
-                                .cast("bigint")).alias("m")).first()["m"]
-    return max(now, (top or 0) + 1)
+    prefixes = existing.select(
+        F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint").alias("p"))
+    top = prefixes.agg(F.max("p")).first()[0]
+    candidate = max(now, (top or 0) + 1)
+    if candidate <= MAX_PREFIX:
+        return candidate
+    used = prefixes.where(F.col("p").isNotNull()).distinct()
+    gaps = (used.select((F.col("p") + 1).alias("p"))
+            .unionByName(used.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("p")))
+            .join(used, "p", "left_anti")
+            .where(F.col("p") <= MAX_PREFIX))
+    free = gaps.agg(F.min("p")).first()[0]
+    if free is None:
+        raise RuntimeError("no free id prefix left in the collection")
+    return free
 
 
 def usable_sale_documents(raw: DataFrame, id_prefix: int) -> DataFrame:
