@@ -31,7 +31,10 @@ def _append_new(spark: SparkSession, table_dir: str):
             rows_new = rows.join(stored, [DAY_COL, "txn_id"], "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy(DAY_COL).parquet(table_dir)
+        # REBALANCE lets AQE size the files of each day partition: small days
+        # are coalesced into one file, a heavy day is split across tasks.
+        (rows_new.hint("rebalance", DAY_COL)
+         .write.mode("append").partitionBy(DAY_COL).parquet(table_dir))
         rows.unpersist()
     return process
 
