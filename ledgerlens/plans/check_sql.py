@@ -301,3 +301,9 @@ GROUP BY 1, 2 ORDER BY 1"""
 STREAM_LATE_ROWS_SQL = _WATERMARKED + """
 SELECT txn_id, ts, ingest_ts, wm AS watermark
 FROM r WHERE date_trunc('hour', ts_u) + INTERVAL 1 HOUR <= wm"""
+
+REGION_SPELLING_VARIANTS_SQL = _CLEAN + """
+, s AS (SELECT region, COUNT(*) AS n FROM sales WHERE region IS NOT NULL GROUP BY region)
+SELECT lower(trim(region)) AS canonical_region, COUNT(*) AS spellings, SUM(n) AS lines,
+       list_sort(list(region)) AS variants
+FROM s GROUP BY 1 HAVING COUNT(*) >= 2"""

@@ -213,3 +213,21 @@ def infer_sale_file_schema(raw: DataFrame) -> DataFrame:
                              F.lit(name).alias("column_name"),
                              chosen.alias("inferred_type")))
     return flags.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def region_spelling_variants(raw: DataFrame) -> DataFrame:
+    """Regions of the sales file spelled more than one way.
+
+    Region text arrives with case and surrounding-space variants ('North',
+    'north', ' North '), which the regional reports keep apart. One row per
+    canonical region (trimmed, lower case) that has two or more spellings
+    among clean lines: the number of spellings, the clean lines and the
+    spellings themselves in code-point order, for fixing upstream or mapping.
+    """
+    lines = sales_with_rev(raw, "region").where(F.col("region").isNotNull())
+    spellings = (lines.groupBy("region").agg(F.count("*").alias("n"))
+                 .withColumn("canonical_region", F.lower(F.trim("region"))))
+    return (spellings.groupBy("canonical_region")
+            .agg(F.count("*").alias("spellings"), F.sum("n").alias("lines"),
+                 F.array_sort(F.collect_list("region")).alias("variants"))
+            .where(F.col("spellings") >= 2))

@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from ledgerlens import __version__
+
 # Settings every job relies on: UTC days and hours, AQE with skew-join
 # splitting, and ANSI arithmetic (bad casts go through try_cast explicitly).
 DEFAULT_CONF = {
@@ -51,8 +53,9 @@ def work_dir(spark: SparkSession, job: str, input_dir: str) -> str:
     """A stable per-job, per-input folder below the shared folder.
 
     The input folder is part of the name so that runs over different inputs
-    never share state or output.
+    never share state or output, and the library version is, so that a new
+    release never resumes state written in an older layout.
     """
     tag = os.path.basename(input_dir.rstrip("/")) or "input"
     digest = hashlib.sha1(input_dir.encode("utf-8")).hexdigest()[:10]
-    return f"{shared_dir(spark)}/ledgerlens/{tag}-{digest}/{job}"
+    return f"{shared_dir(spark)}/ledgerlens-{__version__}/{tag}-{digest}/{job}"
