@@ -307,3 +307,68 @@ REGION_SPELLING_VARIANTS_SQL = _CLEAN + """
 SELECT lower(trim(region)) AS canonical_region, COUNT(*) AS spellings, SUM(n) AS lines,
        list_sort(list(region)) AS variants
 FROM s GROUP BY 1 HAVING COUNT(*) >= 2"""
+
+# One row per field: the first type every non-null value satisfies.
+INFER_SALE_FILE_SCHEMA_SQL = r"""
+SELECT 1 AS position, 'date' AS column_name,
+  CASE WHEN COUNT(date) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(date, '[+-]?[0-9]+') AND TRY_CAST(date AS INTEGER) IS NOT NULL) FILTER (WHERE date IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(date, '[+-]?[0-9]+') AND TRY_CAST(date AS BIGINT) IS NOT NULL) FILTER (WHERE date IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(date, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(date AS DOUBLE) IS NOT NULL) FILTER (WHERE date IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL) FILTER (WHERE date IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 2 AS position, 'product' AS column_name,
+  CASE WHEN COUNT(product) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(product, '[+-]?[0-9]+') AND TRY_CAST(product AS INTEGER) IS NOT NULL) FILTER (WHERE product IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(product, '[+-]?[0-9]+') AND TRY_CAST(product AS BIGINT) IS NOT NULL) FILTER (WHERE product IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(product, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(product AS DOUBLE) IS NOT NULL) FILTER (WHERE product IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(product, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(product AS DATE) IS NOT NULL) FILTER (WHERE product IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 3 AS position, 'category' AS column_name,
+  CASE WHEN COUNT(category) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(category, '[+-]?[0-9]+') AND TRY_CAST(category AS INTEGER) IS NOT NULL) FILTER (WHERE category IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(category, '[+-]?[0-9]+') AND TRY_CAST(category AS BIGINT) IS NOT NULL) FILTER (WHERE category IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(category, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(category AS DOUBLE) IS NOT NULL) FILTER (WHERE category IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(category, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(category AS DATE) IS NOT NULL) FILTER (WHERE category IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 4 AS position, 'quantity' AS column_name,
+  CASE WHEN COUNT(quantity) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(quantity, '[+-]?[0-9]+') AND TRY_CAST(quantity AS INTEGER) IS NOT NULL) FILTER (WHERE quantity IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(quantity, '[+-]?[0-9]+') AND TRY_CAST(quantity AS BIGINT) IS NOT NULL) FILTER (WHERE quantity IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(quantity AS DOUBLE) IS NOT NULL) FILTER (WHERE quantity IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(quantity, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(quantity AS DATE) IS NOT NULL) FILTER (WHERE quantity IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 5 AS position, 'price' AS column_name,
+  CASE WHEN COUNT(price) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(price, '[+-]?[0-9]+') AND TRY_CAST(price AS INTEGER) IS NOT NULL) FILTER (WHERE price IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(price, '[+-]?[0-9]+') AND TRY_CAST(price AS BIGINT) IS NOT NULL) FILTER (WHERE price IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(price AS DOUBLE) IS NOT NULL) FILTER (WHERE price IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(price, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(price AS DATE) IS NOT NULL) FILTER (WHERE price IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 6 AS position, 'customer_id' AS column_name,
+  CASE WHEN COUNT(customer_id) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(customer_id, '[+-]?[0-9]+') AND TRY_CAST(customer_id AS INTEGER) IS NOT NULL) FILTER (WHERE customer_id IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(customer_id, '[+-]?[0-9]+') AND TRY_CAST(customer_id AS BIGINT) IS NOT NULL) FILTER (WHERE customer_id IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(customer_id, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(customer_id AS DOUBLE) IS NOT NULL) FILTER (WHERE customer_id IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(customer_id, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(customer_id AS DATE) IS NOT NULL) FILTER (WHERE customer_id IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1
+UNION ALL
+SELECT 7 AS position, 'region' AS column_name,
+  CASE WHEN COUNT(region) = 0 THEN 'STRING'
+       WHEN bool_and(regexp_full_match(region, '[+-]?[0-9]+') AND TRY_CAST(region AS INTEGER) IS NOT NULL) FILTER (WHERE region IS NOT NULL) THEN 'INT'
+       WHEN bool_and(regexp_full_match(region, '[+-]?[0-9]+') AND TRY_CAST(region AS BIGINT) IS NOT NULL) FILTER (WHERE region IS NOT NULL) THEN 'BIGINT'
+       WHEN bool_and(regexp_full_match(region, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(region AS DOUBLE) IS NOT NULL) FILTER (WHERE region IS NOT NULL) THEN 'DOUBLE'
+       WHEN bool_and(regexp_full_match(region, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(region AS DATE) IS NOT NULL) FILTER (WHERE region IS NOT NULL) THEN 'DATE'
+       ELSE 'STRING' END AS inferred_type
+FROM shop_sale_file WHERE line_no <> 1"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
 from ledgerlens.session import work_dir
+from ledgerlens.sources.reports import write_delimited
 from ledgerlens.sources import tables as t
 from ledgerlens.streaming import aggregates, windowed
 from ledgerlens.streaming import ingest as stream_ingest
@@ -237,9 +238,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored category report of ``file_report_batch``, read back."""
-    out = work_dir(spark, "file_report_batch", tables_dir)
-    reports.file_report_batch(spark, t.sale_file(spark, tables_dir), out)
+    """The category report, stored as headerless text and read back."""
+    out = work_dir(spark, "report_readback", tables_dir)
+    write_delimited(sale_file.category_summary(t.sale_file(spark, tables_dir)),
+                    f"{out}/category_analysis")
     return reports.report_readback(spark, f"{out}/category_analysis")
 
 
