@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import quarantined_lines, typed_sales
 from ledgerlens.sources.collections import read_collection, write_collection
+from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SALE_DOCS, SCHEMAS, SALE_FILE
 
 
@@ -42,13 +43,11 @@ def _load_batch(spark: SparkSession, out_dir: str):
 
     def load(batch: DataFrame, batch_id: int) -> None:
         names = batch.select("file_name").distinct()
-        try:
-            loaded = (spark.read.parquet(files_dir)
+        if path_exists(spark, files_dir):
+            loaded = (spark.read.schema(f"file_name STRING, {BATCH_COL} BIGINT")
+                      .parquet(files_dir)
                       .where(F.col(BATCH_COL) != batch_id).select("file_name"))
             names = names.join(loaded, "file_name", "left_anti")
-        except Exception as exc:   # no file loaded yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         names = names.persist()
         lines = batch.join(names, "file_name", "left_semi")
         part = f"{BATCH_COL}={batch_id}"
@@ -149,12 +148,9 @@ def usable_sale_documents(raw: DataFrame, id_prefix: int) -> DataFrame:
 def sale_docs_load(spark: SparkSession, raw: DataFrame, collection_path: str,
                    fmt: str = "parquet") -> DataFrame:
     """Append the usable lines as documents; returns the documents appended."""
-    try:
-        existing = read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt)
-        prefix = _id_prefix(existing)
-    except Exception as exc:   # a new, still empty collection
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    if path_exists(spark, collection_path):
+        prefix = _id_prefix(read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt))
+    else:   # a new, still empty collection
         prefix = int(dt.datetime.now(dt.timezone.utc).timestamp())
     docs = usable_sale_documents(raw, prefix)
     write_collection(docs, collection_path, fmt)

@@ -8,6 +8,8 @@ and adding the counts of the earlier splits of the same file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ledgerlens.sources.tables import SALE_FILE_FIELDS
 def split_fields(line: F.Column, fields=SALE_FILE_FIELDS, sep: str = ",") -> list:
     """Positional plain split (no quoting): empty fields and missing trailing
     fields are null, extra fields are ignored."""
-    parts = F.split(line, sep if sep != "|" else r"\|", -1)
+    parts = F.split(line, re.escape(sep), -1)
     out = []
     for i, name in enumerate(fields):
         value = F.get(parts, i)

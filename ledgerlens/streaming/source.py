@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SCHEMAS, TXN_EVENTS
 
+__all__ = ["path_exists", "run_available", "txn_stream"]
+
 
 def txn_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                max_files_per_batch: int | None = None) -> DataFrame:
@@ -26,8 +29,3 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
         raise RuntimeError(str(query.exception()))
     return query
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    sc = spark.sparkContext
-    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath)
