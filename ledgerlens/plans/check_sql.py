@@ -372,3 +372,9 @@ SELECT 7 AS position, 'region' AS column_name,
        WHEN bool_and(regexp_full_match(region, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(region AS DATE) IS NOT NULL) FILTER (WHERE region IS NOT NULL) THEN 'DATE'
        ELSE 'STRING' END AS inferred_type
 FROM shop_sale_file WHERE line_no <> 1"""
+
+CITY_SPELLING_VARIANTS_SQL = """
+WITH s AS (SELECT city, COUNT(*) AS n FROM customer_docs WHERE city IS NOT NULL GROUP BY city)
+SELECT lower(trim(nfc_normalize(city))) AS canonical_city, COUNT(*) AS spellings,
+       SUM(n) AS customers, list_sort(list(city)) AS variants
+FROM s GROUP BY 1 HAVING COUNT(*) >= 2"""

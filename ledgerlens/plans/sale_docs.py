@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import mean_of, money
 from ledgerlens.functions.parse import iso_date
+from ledgerlens.functions.text import canonical_text
 from ledgerlens.operators.copies import copy_sets
 
 DEFAULT_MIN_AGE = 25
@@ -137,3 +138,22 @@ def duplicate_sale_docs(docs: DataFrame) -> DataFrame:
     """Sets of documents that agree in every field but ``_id``."""
     sets = copy_sets(docs, list(DOC_FIELDS), "_id", "first_id")
     return sets.select("first_id", "copies", *DOC_FIELDS)
+
+
+def city_spelling_variants(customers: DataFrame) -> DataFrame:
+    """Customer cities spelled more than one way.
+
+    City text arrives with case, surrounding-space and Unicode-form (NFC and
+    NFD) variants, which city reports keep apart. The collection is first
+    reduced to its distinct spellings with their customer counts (map-side
+    combined), and only those few rows are normalised. One row per canonical
+    city (NFC, trimmed, lower case) with two or more spellings: the number of
+    spellings, the customers and the spellings in code-point order.
+    """
+    spellings = (customers.where(F.col("city").isNotNull())
+                 .groupBy("city").agg(F.count("*").alias("n"))
+                 .withColumn("canonical_city", canonical_text("city")))
+    return (spellings.groupBy("canonical_city")
+            .agg(F.count("*").alias("spellings"), F.sum("n").alias("customers"),
+                 F.array_sort(F.collect_list("city")).alias("variants"))
+            .where(F.col("spellings") >= 2))

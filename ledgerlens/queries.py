@@ -130,6 +130,10 @@ def average_customer_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_docs.average_customer_age(t.customer_docs(spark, tables_dir))
 
 
+def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_docs.city_spelling_variants(t.customer_docs(spark, tables_dir))
+
+
 def normalize_sale_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_docs.normalize_sale_docs(t.sale_docs(spark, tables_dir))
 
