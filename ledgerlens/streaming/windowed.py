@@ -119,8 +119,7 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
         new_last = micros.agg(F.max("h")).first()[0]
         agg = micros.agg(
             F.max(F.when(F.col("h") < F.lit(new_last), F.col("m"))).alias("b"),
-            F.max(F.when(F.col("h") == F.lit(new_last), F.col("m"))).alias("l"),
-            F.max("m").alias("all")).first()
+            F.max(F.when(F.col("h") == F.lit(new_last), F.col("m"))).alias("l")).first()
         new_base = max([v for v in (base_max, agg["b"]) if v is not None], default=None)
         (spark.createDataFrame([(new_base, new_last, agg["l"])], STATE_SCHEMA)
          .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/state/{part}"))
@@ -128,11 +127,13 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
          .select("txn_id").write.mode("overwrite")
          .parquet(f"{out_dir}/last_hour_ids/{part}"))
 
-        # Windows that end at or before the watermark after this batch close now.
-        if agg["all"] is None:
+        # A window closes once no later row can enter it. The next rows may
+        # still belong to the latest ingest hour, whose watermark comes from
+        # the hours before it, so that is the watermark used to close.
+        if new_base is None:
             closes = F.lit(False)
         else:
-            closes = F.col("window_end") <= (_ts(agg["all"]) - _interval(lateness))
+            closes = F.col("window_end") <= (_ts(new_base) - _interval(lateness))
         merged = merged.persist()
         merged.where(closes).write.mode("overwrite").parquet(f"{out_dir}/closed/{part}")
         merged.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/{part}")

@@ -111,3 +111,38 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     ranking = aggregates.rank_products(spark.read.parquet(f"{scratch}/pr"))
     cols, expected = duck_rows(tables_dir, sql.PRODUCT_TXN_REVENUE_SQL)
     assert_same_rows(ranking.collect(), ranking.columns, cols, expected, ordered=True)
+
+
+def test_an_ingest_hour_split_across_batches(spark, scratch):
+    """Rows of one ingest hour arriving in two micro-batches use the same
+    watermark, and no window is emitted twice."""
+    import datetime as dt
+
+    from ledgerlens.sources.tables import SCHEMAS
+
+    def t(hour, minute=0):
+        return dt.datetime(2024, 1, 1, hour, minute, tzinfo=dt.timezone.utc)
+
+    first = [(1, t(5, 30), t(5, 31), "C1", "p", 1, 1.0),     # ingest hour 05
+             (5, t(7, 10), t(9, 5), "C1", "p", 1, 8.0),      # ingest hour 09
+             (2, t(9, 10), t(9, 11), "C1", "p", 1, 1.0)]     # ingest hour 09, max ts 09:10
+    second = [(3, t(7, 30), t(9, 40), "C1", "p", 1, 2.0),    # still ingest hour 09:
+              (3, t(7, 30), t(9, 40), "C1", "p", 1, 2.0),    # watermark 04:30, not late
+              (4, t(7, 45), t(10, 5), "C1", "p", 1, 4.0)]    # hour 10: watermark 08:10, late
+    land = f"{scratch}/land"
+    for i, rows in enumerate((first, second)):
+        path = f"{land}/part{i}"
+        spark.createDataFrame(rows, SCHEMAS["txn_events"]).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.rename(f"{path}/{f}", f"{land}/{i}-{f}")
+                os.utime(f"{land}/{i}-{f}", (1_000_000 + i, 1_000_000 + i))
+    out = f"{scratch}/out"
+    windowed.run_window_totals(spark, land, out, f"{scratch}/ck", window="1 hour",
+                               max_files_per_batch=1)
+    got = [(r["window_start"].hour, r["transactions_count"], r["revenue"])
+           for r in windowed.hourly_totals(windowed.window_totals(spark, out)).collect()]
+    assert got == [(5, 1, 1.0), (7, 2, 10.0), (9, 1, 1.0)]
+    late = [(r["txn_id"], r["watermark"].hour, r["watermark"].minute)
+            for r in windowed.late_rows(spark, out).collect()]
+    assert late == [(4, 8, 10)]
