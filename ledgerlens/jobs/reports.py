@@ -27,7 +27,7 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]],
 
 def _stored_rows(spark: SparkSession, path: str, header: bool = False) -> int:
     """Rows actually stored in a report folder (read back from its part files)."""
-    return spark.read.option("header", str(header).lower()).csv(path).count()
+    return read_report(spark, path, "line STRING", header=header).count()
 
 
 # Stored names of the sales-file reports, with the report that fills each.

@@ -12,11 +12,14 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
     """Replace the folder at ``path`` with the rows of ``df`` as CSV.
 
     Dates are written ``yyyy-MM-dd`` and timestamps in ISO form so that
-    ``read_report`` gets back the same values.
+    ``read_report`` gets back the same values. Text is written exactly:
+    Spark's CSV writer trims surrounding spaces unless told not to.
     """
     (df.write.mode("overwrite")
        .option("header", str(header).lower())
        .option("sep", sep)
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
        .option("dateFormat", "yyyy-MM-dd")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .csv(path))
@@ -33,6 +36,8 @@ def read_report(spark: SparkSession, path: str, schema: str | StructType,
     return (spark.read.schema(_as_struct(schema))
             .option("header", str(header).lower())
             .option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "PERMISSIVE")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
