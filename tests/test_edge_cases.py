@@ -4,7 +4,6 @@ import datetime as dt
 import decimal
 import os
 
-from pyspark.sql import functions as F
 
 from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
