@@ -24,6 +24,7 @@ from ledgerlens.operators.cleaning import quarantined_lines, typed_sales
 from ledgerlens.sources.collections import read_collection, write_collection
 from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SALE_DOCS, SCHEMAS, SALE_FILE
+from ledgerlens.streaming.source import start
 
 
 def sale_file_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -75,12 +76,10 @@ def incremental_sale_file_ingest(spark: SparkSession, source_dir: str, out_dir:
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     stream = reader.parquet(source_dir)
-    query = (stream.writeStream
-             .foreachBatch(_load_batch(spark, out_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (stream.writeStream
+              .foreachBatch(_load_batch(spark, out_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    start(writer)
     return read_loaded_sales(spark, out_dir)
 
 

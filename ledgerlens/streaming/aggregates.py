@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.transactions import APPROX_RSD, txn_revenue
 from ledgerlens.streaming.ingest import DAY_COL, ingested_stream
-from ledgerlens.streaming.source import run_available
+from ledgerlens.streaming.source import start
 
 
 def product_revenue_stream(ingested: DataFrame) -> DataFrame:
@@ -31,15 +31,14 @@ def rank_products(totals: DataFrame) -> DataFrame:
 
 
 def run_product_revenue(spark: SparkSession, table_dir: str, out_dir: str,
-                        checkpoint_dir: str) -> None:
+                        checkpoint_dir: str, every: str | None = None):
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
-    query = (product_revenue_stream(ingested_stream(spark, table_dir))
-             .writeStream.outputMode("complete").foreachBatch(store)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    run_available(query)
+    writer = (product_revenue_stream(ingested_stream(spark, table_dir))
+              .writeStream.outputMode("complete").foreachBatch(store)
+              .option("checkpointLocation", checkpoint_dir))
+    return start(writer, every)
 
 
 def kpi_totals_stream(ingested: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -52,7 +51,7 @@ def kpi_totals_stream(ingested: DataFrame, rsd: float = APPROX_RSD) -> DataFrame
 
 
 def run_kpi_snapshot(spark: SparkSession, table_dir: str, out_dir: str,
-                     checkpoint_dir: str) -> None:
+                     checkpoint_dir: str, every: str | None = None):
     """After each batch, store the KPI row; ``realtime_sales`` counts stored
     transactions in the 24 hours up to the latest event time, reading only the
     two day partitions that window can touch."""
@@ -73,8 +72,7 @@ def run_kpi_snapshot(spark: SparkSession, table_dir: str, out_dir: str,
                       "unique_customers", "as_of")
          .write.mode("overwrite").parquet(out_dir))
 
-    query = (kpi_totals_stream(ingested_stream(spark, table_dir))
-             .writeStream.outputMode("complete").foreachBatch(store)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    run_available(query)
+    writer = (kpi_totals_stream(ingested_stream(spark, table_dir))
+              .writeStream.outputMode("complete").foreachBatch(store)
+              .option("checkpointLocation", checkpoint_dir))
+    return start(writer, every)

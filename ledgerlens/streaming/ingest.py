@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.transactions import TXN_COLUMNS, utc_date
 from ledgerlens.sources.tables import SCHEMAS, TXN_EVENTS
-from ledgerlens.streaming.source import path_exists, run_available, txn_stream
+from ledgerlens.streaming.source import path_exists, start, txn_stream
 
 DAY_COL = "ts_date"
 
@@ -41,13 +41,12 @@ def _append_new(spark: SparkSession, table_dir: str):
 
 def run_txn_ingest(spark: SparkSession, source_dir: str, table_dir: str,
                    checkpoint_dir: str, glob: str | None = None,
-                   max_files_per_batch: int | None = None) -> None:
-    """Append every arrived transaction once to ``table_dir`` (available-now)."""
+                   max_files_per_batch: int | None = None, every: str | None = None):
+    """Append every arrived transaction once to ``table_dir``."""
     stream = txn_stream(spark, source_dir, glob, max_files_per_batch)
-    query = (stream.writeStream.foreachBatch(_append_new(spark, table_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    run_available(query)
+    writer = (stream.writeStream.foreachBatch(_append_new(spark, table_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return start(writer, every)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SCHEMAS, TXN_EVENTS
 
-__all__ = ["path_exists", "run_available", "txn_stream"]
+__all__ = ["path_exists", "run_available", "start", "txn_stream"]
 
 
 def txn_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -22,6 +22,19 @@ def txn_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
     return reader.parquet(source_dir)
 
 
+def start(writer, every: str | None = None) -> StreamingQuery:
+    """Start a stream writer.
+
+    Without ``every`` the query processes everything that has arrived
+    (available-now trigger), stops, and failures are raised. With ``every``
+    (for example ``"1 hour"``) it keeps running on that processing-time
+    trigger and the running query is returned.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    return run_available(writer.trigger(availableNow=True).start())
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.transactions import utc_hour
-from ledgerlens.streaming.source import path_exists, run_available, txn_stream
+from ledgerlens.streaming.source import path_exists, start, txn_stream
 
 # Carried event times are epoch microseconds, so no time zone is involved.
 STATE_SCHEMA = "base_max BIGINT, last_hour BIGINT, last_max BIGINT"
@@ -146,15 +146,14 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
 def run_window_totals(spark: SparkSession, source_dir: str, out_dir: str,
                       checkpoint_dir: str, window: str = "1 hour",
                       lateness: str = "1 hour", glob: str | None = None,
-                      max_files_per_batch: int | None = None) -> None:
-    """Process every transaction file that has arrived (available-now trigger)."""
+                      max_files_per_batch: int | None = None,
+                      every: str | None = None):
+    """Process the arrived transaction files (see ``source.start`` for ``every``)."""
     stream = txn_stream(spark, source_dir, glob, max_files_per_batch)
-    query = (stream.writeStream
-             .foreachBatch(_batch_writer(spark, out_dir, window, lateness))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    run_available(query)
+    writer = (stream.writeStream
+              .foreachBatch(_batch_writer(spark, out_dir, window, lateness))
+              .option("checkpointLocation", checkpoint_dir))
+    return start(writer, every)
 
 
 def window_totals(spark: SparkSession, out_dir: str) -> DataFrame:

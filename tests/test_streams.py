@@ -146,3 +146,16 @@ def test_an_ingest_hour_split_across_batches(spark, scratch):
     late = [(r["txn_id"], r["watermark"].hour, r["watermark"].minute)
             for r in windowed.late_rows(spark, out).collect()]
     assert late == [(4, 8, 10)]
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, scratch):
+    tables_dir = f"{data_root()}/sf0.001"
+    query = ingest.run_txn_ingest(spark, tables_dir, f"{scratch}/table", f"{scratch}/ck",
+                                  glob="txn_events.parquet", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = ingest.read_ingested(spark, f"{scratch}/table")
+    assert got.count() == got.select("txn_id").distinct().count() > 0
