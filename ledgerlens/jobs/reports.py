@@ -114,22 +114,34 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, txns: DataFrame,
                       as_of: dt.datetime = transactions.DEFAULT_AS_OF) -> DataFrame:
     """Recompute and store the six dashboard datasets as of ``as_of``.
 
-    Each dataset replaces its previous version; the same inputs and ``as_of``
-    give the same stored datasets, so the job can run on a refresh interval.
+    The clean sales lines and the de-duplicated transactions are each
+    computed once and kept persisted while the datasets are written. The
+    transaction datasets are computed from the de-duplicated table directly,
+    so the de-duplication shuffle happens once. Each dataset replaces its previous version; the same
+    inputs and ``as_of`` give the same stored datasets, so the job can run on
+    a refresh interval.
     """
+    sales = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    unique_txns = transactions.txn_dedup(txns).persist(StorageLevel.MEMORY_AND_DISK)
     datasets = (
-        ("kpi_snapshot", lambda: transactions.kpi_snapshot(txns, as_of)),
-        ("category_share", lambda: sale_file.category_share(raw)),
-        ("revenue_trend", lambda: sale_file.revenue_trend(raw, "day")),
-        ("region_share", lambda: sale_file.region_share(raw)),
-        ("hourly_sales", lambda: transactions.hourly_sales(txns)),
-        ("recent_transactions", lambda: transactions.recent_transactions(txns, 10)),
+        ("kpi_snapshot", lambda: transactions.kpi_snapshot(unique_txns, as_of,
+                                                           deduplicated=True)),
+        ("category_share", lambda: sale_file.category_share(sales)),
+        ("revenue_trend", lambda: sale_file.revenue_trend(sales, "day")),
+        ("region_share", lambda: sale_file.region_share(sales)),
+        ("hourly_sales", lambda: transactions.hourly_sales(unique_txns, deduplicated=True)),
+        ("recent_transactions", lambda: transactions.recent_transactions(
+            unique_txns, 10, deduplicated=True)),
     )
     counts = []
-    for name, build in datasets:
-        path = f"{out_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    try:
+        for name, build in datasets:
+            path = f"{out_dir}/{name}"
+            build().write.mode("overwrite").parquet(path)
+            counts.append((name, spark.read.parquet(path).count()))
+    finally:
+        sales.unpersist()
+        unique_txns.unpersist()
     return _counts(spark, counts, "dataset STRING, row_count BIGINT")
 
 

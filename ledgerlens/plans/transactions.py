@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.copies import one_per_key
-from ledgerlens.operators.topn import latest_distinct_keys
+from ledgerlens.operators.topn import latest_distinct_keys, top_n
 
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RECENT = 10
@@ -47,13 +47,17 @@ def txn_dedup(txns: DataFrame) -> DataFrame:
     return one_per_key(txns.select(*TXN_COLUMNS), "txn_id")
 
 
-def _distinct(txns: DataFrame, *cols: str) -> DataFrame:
-    return one_per_key(txns.select("txn_id", *cols), "txn_id")
+def _distinct(txns: DataFrame, *cols: str, deduplicated: bool = False) -> DataFrame:
+    """The needed columns, one row per ``txn_id``. ``deduplicated`` says the
+    input already holds one row per ``txn_id`` (for example the table built by
+    the streaming ingest), which saves the de-duplication shuffle."""
+    rows = txns.select("txn_id", *cols)
+    return rows if deduplicated else one_per_key(rows, "txn_id")
 
 
-def daily_txn_summary(txns: DataFrame) -> DataFrame:
+def daily_txn_summary(txns: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per UTC day: transactions, revenue and mean transaction value."""
-    rows = _distinct(txns, "ts", "quantity", "price")
+    rows = _distinct(txns, "ts", "quantity", "price", deduplicated=deduplicated)
     return (rows.select(utc_date("ts").alias("timestamp"), txn_revenue().alias("rev"))
             .groupBy("timestamp")
             .agg(F.count("*").alias("transactions_count"),
@@ -62,9 +66,9 @@ def daily_txn_summary(txns: DataFrame) -> DataFrame:
             .orderBy("timestamp"))
 
 
-def product_txn_revenue(txns: DataFrame) -> DataFrame:
+def product_txn_revenue(txns: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per product: units and revenue, highest revenue first."""
-    rows = _distinct(txns, "product", "quantity", "price")
+    rows = _distinct(txns, "product", "quantity", "price", deduplicated=deduplicated)
     return (rows.groupBy("product")
             .agg(F.sum("quantity").alias("total_sold"),
                  F.sum(txn_revenue()).alias("product_revenue"))
@@ -72,9 +76,9 @@ def product_txn_revenue(txns: DataFrame) -> DataFrame:
                      F.col("product").asc_nulls_last()))
 
 
-def hourly_sales(txns: DataFrame) -> DataFrame:
+def hourly_sales(txns: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per UTC clock hour holding a transaction: transactions and revenue."""
-    rows = _distinct(txns, "ts", "quantity", "price")
+    rows = _distinct(txns, "ts", "quantity", "price", deduplicated=deduplicated)
     return (rows.select(F.window("ts", "1 hour").start.alias("hour"),
                         txn_revenue().alias("rev"))
             .groupBy("hour")
@@ -83,7 +87,8 @@ def hourly_sales(txns: DataFrame) -> DataFrame:
             .orderBy("hour"))
 
 
-def kpi_snapshot(txns: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_snapshot(txns: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                 deduplicated: bool = False) -> DataFrame:
     """Headline figures over transactions up to ``as_of``.
 
     ``realtime_sales`` counts transactions in ``(as_of - 24 h, as_of]``.
@@ -91,7 +96,7 @@ def kpi_snapshot(txns: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
     as_of_col = F.lit(as_of).cast("timestamp")
     window_start = as_of_col - F.expr("INTERVAL 24 HOURS")
     rows = _distinct(txns.where(F.col("ts") <= as_of_col),
-                     "ts", "customer_id", "quantity", "price")
+                     "ts", "customer_id", "quantity", "price", deduplicated=deduplicated)
     return rows.agg(
         F.count("*").alias("total_sales"),
         F.sum(txn_revenue()).alias("total_revenue"),
@@ -101,8 +106,11 @@ def kpi_snapshot(txns: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
              as_of_col.alias("timestamp"))
 
 
-def recent_transactions(txns: DataFrame, n: int = DEFAULT_RECENT) -> DataFrame:
+def recent_transactions(txns: DataFrame, n: int = DEFAULT_RECENT,
+                        deduplicated: bool = False) -> DataFrame:
     """The ``n`` latest transactions by event time, larger ``txn_id`` first on ties."""
+    if deduplicated:
+        return top_n(txns.select(*TXN_COLUMNS), n, F.col("ts").desc(), F.col("txn_id").desc())
     keys = latest_distinct_keys(txns, n, "ts", "txn_id")
     rows = txns.select(*TXN_COLUMNS).join(F.broadcast(keys), ["ts", "txn_id"], "left_semi")
     return (one_per_key(rows, "txn_id")
