@@ -111,3 +111,12 @@ def test_stored_document_collection_reads_back(spark, scratch):
     docs.write.json(f"{scratch}/export")
     back = ingest.read_collection(spark, f"{scratch}/export", SCHEMAS["sale_docs"], "json")
     _same(back, docs)
+
+
+def test_reports_over_a_deduplicated_table_skip_no_transaction(spark):
+    txns = spark.read.parquet(f"{data_root()}/odd/txn_events.parquet")
+    unique = transactions.txn_dedup(txns)
+    for report in (transactions.daily_txn_summary, transactions.product_txn_revenue,
+                   transactions.hourly_sales, transactions.kpi_snapshot,
+                   transactions.recent_transactions):
+        _same(report(unique, deduplicated=True), report(txns))
