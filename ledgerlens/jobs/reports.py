@@ -9,9 +9,11 @@ run's folders, so a rerun gives the same output.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_lines
 from ledgerlens.plans import combined, sale_docs, sale_file, transactions
@@ -25,9 +27,20 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]],
     return spark.createDataFrame(counts, schema)
 
 
-def _stored_rows(spark: SparkSession, path: str, header: bool = False) -> int:
-    """Rows actually stored in a report folder (read back from its part files)."""
-    return read_report(spark, path, "line STRING", header=header).count()
+def _stored_counts(spark: SparkSession, folders: list[tuple[str, str, str]]) -> dict[str, int]:
+    """Rows actually stored in each folder, read back from the part files in a
+    single Spark job. ``folders`` lists (name, path, format) with format
+    ``csv``, ``csv_header`` or ``parquet``."""
+    parts = []
+    for name, path, fmt in folders:
+        if fmt == "parquet":
+            df = spark.read.parquet(path)
+        else:
+            df = read_report(spark, path, "line STRING", header=fmt == "csv_header")
+        parts.append(df.select(F.lit(name).alias("report")))
+    stored = reduce(DataFrame.unionByName, parts).groupBy("report").count().collect()
+    counts = {r["report"]: r["count"] for r in stored}
+    return {name: counts.get(name, 0) for name, _, _ in folders}
 
 
 # Stored names of the sales-file reports, with the report that fills each.
@@ -45,14 +58,12 @@ def file_report_batch(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     """Store the six sales-file reports as headerless comma-separated text."""
     base = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
         for name, report in FILE_REPORTS:
-            path = f"{out_dir}/{name}"
-            write_delimited(report(base), path)
-            counts.append((name, _stored_rows(spark, path)))
+            write_delimited(report(base), f"{out_dir}/{name}")
     finally:
         base.unpersist()
-    return _counts(spark, counts)
+    counts = _stored_counts(spark, [(name, f"{out_dir}/{name}", "csv") for name, _ in FILE_REPORTS])
+    return _counts(spark, list(counts.items()))
 
 
 def doc_report_batch(spark: SparkSession, docs: DataFrame, customers: DataFrame,
@@ -61,20 +72,20 @@ def doc_report_batch(spark: SparkSession, docs: DataFrame, customers: DataFrame,
     and deliver the customer join reports as Parquet."""
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = []
-        for name, df in (("category_analysis", sale_docs.category_revenue(docs)),
-                         ("regional_analysis", sale_docs.regional_order_value(docs))):
-            path = f"{out_dir}/{name}"
-            write_csv(df, path, header=True)
-            counts.append((name, _stored_rows(spark, path, header=True)))
-        for name, df in (("sales_with_customers", sale_docs.sales_with_customers(docs, customers)),
-                         ("city_revenue", sale_docs.city_revenue(docs, customers))):
-            path = f"{out_dir}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+        write_csv(sale_docs.category_revenue(docs), f"{out_dir}/category_analysis")
+        write_csv(sale_docs.regional_order_value(docs), f"{out_dir}/regional_analysis")
+        (sale_docs.sales_with_customers(docs, customers)
+         .write.mode("overwrite").parquet(f"{out_dir}/sales_with_customers"))
+        (sale_docs.city_revenue(docs, customers)
+         .write.mode("overwrite").parquet(f"{out_dir}/city_revenue"))
     finally:
         docs.unpersist()
-    return _counts(spark, counts)
+    counts = _stored_counts(spark, [
+        ("category_analysis", f"{out_dir}/category_analysis", "csv_header"),
+        ("regional_analysis", f"{out_dir}/regional_analysis", "csv_header"),
+        ("sales_with_customers", f"{out_dir}/sales_with_customers", "parquet"),
+        ("city_revenue", f"{out_dir}/city_revenue", "parquet")])
+    return _counts(spark, list(counts.items()))
 
 
 SALES_VIEW = "ledgerlens_clean_sales"
@@ -85,64 +96,61 @@ def combined_report_batch(spark: SparkSession, raw: DataFrame, docs: DataFrame,
     """Store the category price summary, deliver the SQL regional report and,
     when the document collection has rows, the document and combined reports."""
     base = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    folders = [("sales_summary", f"{out_dir}/sales_summary", "csv_header"),
+               ("region_revenue_sql", f"{out_dir}/region_revenue_sql", "parquet")]
     try:
-        counts = []
-        path = f"{out_dir}/sales_summary"
-        write_csv(sale_file.category_price_summary(base), path, header=True)
-        counts.append(("sales_summary", _stored_rows(spark, path, header=True)))
-
+        write_csv(sale_file.category_price_summary(base), f"{out_dir}/sales_summary")
         # The regional report is a SQL query over a named view of the clean sales.
         sale_file.sales_with_rev(base, "region").createOrReplaceTempView(SALES_VIEW)
         regional = spark.sql(sale_file.REGION_REVENUE_SQL.format(sales=SALES_VIEW))
         regional.write.mode("overwrite").parquet(f"{out_dir}/region_revenue_sql")
-        counts.append(("region_revenue_sql",
-                       spark.read.parquet(f"{out_dir}/region_revenue_sql").count()))
-
         if not docs.isEmpty():
             for name, df in (("doc_category_totals", sale_docs.doc_category_totals(docs)),
                              ("combined_revenue", combined.combined_revenue(docs, base))):
                 df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-                counts.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
+                folders.append((name, f"{out_dir}/{name}", "parquet"))
     finally:
         spark.catalog.dropTempView(SALES_VIEW)
         base.unpersist()
-    return _counts(spark, counts)
+    return _counts(spark, list(_stored_counts(spark, folders).items()))
 
 
 def dashboard_refresh(spark: SparkSession, raw: DataFrame, txns: DataFrame,
                       out_dir: str,
-                      as_of: dt.datetime = transactions.DEFAULT_AS_OF) -> DataFrame:
+                      as_of: dt.datetime = transactions.DEFAULT_AS_OF,
+                      txns_deduplicated: bool = False) -> DataFrame:
     """Recompute and store the six dashboard datasets as of ``as_of``.
 
-    The clean sales lines and the de-duplicated transactions are each
-    computed once and kept persisted while the datasets are written. The
-    transaction datasets are computed from the de-duplicated table directly,
-    so the de-duplication shuffle happens once. Each dataset replaces its previous version; the same
-    inputs and ``as_of`` give the same stored datasets, so the job can run on
-    a refresh interval.
+    The sales datasets each scan the sales file for the few columns they
+    need, which is cheaper than caching every column of it. The transaction
+    datasets share one de-duplicated table: pass the table built by the
+    streaming ingest with ``txns_deduplicated=True``, otherwise the raw
+    stream is de-duplicated once and kept persisted while they are written.
+    Each dataset replaces its previous version; the same inputs and
+    ``as_of`` give the same stored datasets, so the job can run on a refresh
+    interval.
     """
-    sales = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    unique_txns = transactions.txn_dedup(txns).persist(StorageLevel.MEMORY_AND_DISK)
+    unique_txns = txns if txns_deduplicated else (
+        transactions.txn_dedup(txns).persist(StorageLevel.MEMORY_AND_DISK))
     datasets = (
         ("kpi_snapshot", lambda: transactions.kpi_snapshot(unique_txns, as_of,
                                                            deduplicated=True)),
-        ("category_share", lambda: sale_file.category_share(sales)),
-        ("revenue_trend", lambda: sale_file.revenue_trend(sales, "day")),
-        ("region_share", lambda: sale_file.region_share(sales)),
+        ("category_share", lambda: sale_file.category_share(raw)),
+        ("revenue_trend", lambda: sale_file.revenue_trend(raw, "day")),
+        ("region_share", lambda: sale_file.region_share(raw)),
         ("hourly_sales", lambda: transactions.hourly_sales(unique_txns, deduplicated=True)),
         ("recent_transactions", lambda: transactions.recent_transactions(
             unique_txns, 10, deduplicated=True)),
     )
-    counts = []
     try:
         for name, build in datasets:
-            path = f"{out_dir}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+            build().write.mode("overwrite").parquet(f"{out_dir}/{name}")
     finally:
-        sales.unpersist()
-        unique_txns.unpersist()
-    return _counts(spark, counts, "dataset STRING, row_count BIGINT")
+        if not txns_deduplicated:
+            unique_txns.unpersist()
+    counts = _stored_counts(spark, [(name, f"{out_dir}/{name}", "parquet")
+                                    for name, _ in datasets])
+    return _counts(spark, list(counts.items()), "dataset STRING, row_count BIGINT")
 
 
 CATEGORY_ANALYSIS_SCHEMA = ("category STRING, total_orders BIGINT, "
