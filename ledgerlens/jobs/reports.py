@@ -69,17 +69,18 @@ def file_report_batch(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
 def doc_report_batch(spark: SparkSession, docs: DataFrame, customers: DataFrame,
                      out_dir: str) -> DataFrame:
     """Store the category and regional document reports as CSV with a header,
-    and deliver the customer join reports as Parquet."""
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv(sale_docs.category_revenue(docs), f"{out_dir}/category_analysis")
-        write_csv(sale_docs.regional_order_value(docs), f"{out_dir}/regional_analysis")
-        (sale_docs.sales_with_customers(docs, customers)
-         .write.mode("overwrite").parquet(f"{out_dir}/sales_with_customers"))
-        (sale_docs.city_revenue(docs, customers)
-         .write.mode("overwrite").parquet(f"{out_dir}/city_revenue"))
-    finally:
-        docs.unpersist()
+    and deliver the customer join reports as Parquet.
+
+    Each report scans the collection for the columns it needs. A collection
+    read through a slow connector rather than from Parquet should be
+    persisted by the caller before it is passed in.
+    """
+    write_csv(sale_docs.category_revenue(docs), f"{out_dir}/category_analysis")
+    write_csv(sale_docs.regional_order_value(docs), f"{out_dir}/regional_analysis")
+    (sale_docs.sales_with_customers(docs, customers)
+     .write.mode("overwrite").parquet(f"{out_dir}/sales_with_customers"))
+    (sale_docs.city_revenue(docs, customers)
+     .write.mode("overwrite").parquet(f"{out_dir}/city_revenue"))
     counts = _stored_counts(spark, [
         ("category_analysis", f"{out_dir}/category_analysis", "csv_header"),
         ("regional_analysis", f"{out_dir}/regional_analysis", "csv_header"),
