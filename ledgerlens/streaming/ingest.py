@@ -24,13 +24,21 @@ def _append_new(spark: SparkSession, table_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select(*TXN_COLUMNS).dropDuplicates(["txn_id"])
                 .withColumn(DAY_COL, utc_date("ts")).persist())
-        days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
-        if path_exists(spark, table_dir) and days:
+        bounds = rows.agg(F.collect_set(DAY_COL).alias("days"),
+                          F.min(F.unix_micros("ingest_ts")).alias("lo"),
+                          F.max(F.unix_micros("ingest_ts")).alias("hi")).first()
+        rows_new = rows
+        if bounds["days"] and path_exists(spark, table_dir):
+            # Copies are identical, so a stored copy has the same event day and
+            # arrival time: only the batch's day partitions are read, and the
+            # arrival-time range lets Parquet statistics skip other files.
             stored = (spark.read.parquet(table_dir)
-                      .where(F.col(DAY_COL).isin(days)).select(DAY_COL, "txn_id"))
+                      .where(F.col(DAY_COL).isin(bounds["days"]))
+                      .where(F.col("ingest_ts").between(
+                          F.timestamp_micros(F.lit(bounds["lo"])),
+                          F.timestamp_micros(F.lit(bounds["hi"]))))
+                      .select(DAY_COL, "txn_id"))
             rows_new = rows.join(stored, [DAY_COL, "txn_id"], "left_anti")
-        else:
-            rows_new = rows
         # REBALANCE lets AQE size the files of each day partition: small days
         # are coalesced into one file, a heavy day is split across tasks.
         (rows_new.hint("rebalance", DAY_COL)
