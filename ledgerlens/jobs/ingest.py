@@ -11,6 +11,10 @@ lines of upload files (by ``file_name``) already recorded in the loaded-files
 log are skipped, and everything the batch writes goes to folders named after
 the batch id and is overwritten on replay: a run stopped at any point is
 replayed from the checkpoint without losing or repeating a line.
+
+An upload file is the unit: its lines are expected to arrive together (in
+one landing file of the raw line table). A later landing file that carries a
+file name already loaded is treated as a re-upload and skipped whole.
 """
 
 from __future__ import annotations
