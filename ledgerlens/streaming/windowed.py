@@ -17,9 +17,9 @@ across batches) and the partial totals of windows still open. Every folder a
 batch writes is named after its batch id and overwritten on replay, so a
 restart neither loses nor double counts a transaction.
 
-Output folders below ``out_dir``: ``closed`` (windows emitted once they close),
-``open`` (partial totals of windows still open), ``late`` (dropped rows) and
-``state``.
+Output folders below ``out_dir``: ``windows`` (per batch, the windows that
+closed in it, emitted once, and the partial totals of windows still open),
+``late`` (dropped rows), ``state`` and ``last_hour_ids``.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = f"batch={batch_id - 1}"
         state = _read_or_empty(spark, f"{out_dir}/state/{prev}", STATE_SCHEMA)
-        open_prev = _read_or_empty(spark, f"{out_dir}/open/{prev}", OPEN_SCHEMA)
+        open_prev = _read_or_empty(spark, f"{out_dir}/windows/{prev}/closed=false", OPEN_SCHEMA)
         ids_prev = _read_or_empty(spark, f"{out_dir}/last_hour_ids/{prev}", IDS_SCHEMA)
         state_row = state.first()
         base_max = state_row["base_max"] if state_row else None
@@ -113,15 +113,18 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
                   .agg(F.sum("n").alias("n"), F.sum("rev_sum").alias("rev_sum"),
                        F.sum("rev_n").alias("rev_n")))
 
-        # The state carried to the next batch.
-        micros = hours.select(F.unix_micros("ingest_hour").alias("h"),
-                              F.unix_micros("hmax").alias("m"))
-        new_last = micros.agg(F.max("h")).first()[0]
-        agg = micros.agg(
-            F.max(F.when(F.col("h") < F.lit(new_last), F.col("m"))).alias("b"),
-            F.max(F.when(F.col("h") == F.lit(new_last), F.col("m"))).alias("l")).first()
-        new_base = max([v for v in (base_max, agg["b"]) if v is not None], default=None)
-        (spark.createDataFrame([(new_base, new_last, agg["l"])], STATE_SCHEMA)
+        # The state carried to the next batch comes from the latest ingest
+        # hour: its largest event time, and the largest event time before it
+        # (its watermark plus the lateness).
+        latest = (hours.orderBy(F.col("ingest_hour").desc())
+                  .select(F.unix_micros("ingest_hour").alias("h"),
+                          F.unix_micros("hmax").alias("m"),
+                          F.unix_micros(F.col("watermark") + _interval(lateness)).alias("b"))
+                  .first())
+        new_last, last_hour_max = (latest["h"], latest["m"]) if latest else (None, None)
+        new_base = max([v for v in (base_max, latest and latest["b"]) if v is not None],
+                       default=None)
+        (spark.createDataFrame([(new_base, new_last, last_hour_max)], STATE_SCHEMA)
          .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/state/{part}"))
         (accepted.where(F.col("ingest_hour") == _ts(new_last))
          .select("txn_id").write.mode("overwrite")
@@ -134,10 +137,10 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
             closes = F.lit(False)
         else:
             closes = F.col("window_end") <= (_ts(new_base) - _interval(lateness))
-        merged = merged.persist()
-        merged.where(closes).write.mode("overwrite").parquet(f"{out_dir}/closed/{part}")
-        merged.where(~closes).write.mode("overwrite").parquet(f"{out_dir}/open/{part}")
-        for df in (merged, accepted, hours, rows):
+        (merged.withColumn("closed", closes)
+         .write.mode("overwrite").partitionBy("closed")
+         .parquet(f"{out_dir}/windows/{part}"))
+        for df in (accepted, hours, rows):
             df.unpersist()
 
     return process
@@ -160,11 +163,11 @@ def window_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every window once: the closed windows plus the still-open ones of the
     latest batch (their totals so far)."""
     names = ["window_start", "window_end", "n", "rev_sum", "rev_n"]
-    closed = spark.read.schema(OPEN_SCHEMA).parquet(f"{out_dir}/closed").select(*names)
-    opened = spark.read.parquet(f"{out_dir}/open")
-    latest = opened.agg(F.max("batch")).first()[0]
-    current = opened.where(F.col("batch") == F.lit(latest)).drop("batch")
-    return closed.unionByName(current.select(*names))
+    windows = spark.read.schema(f"{OPEN_SCHEMA}, batch BIGINT, closed BOOLEAN").parquet(
+        f"{out_dir}/windows")
+    latest = windows.agg(F.max("batch")).first()[0]
+    keep = F.col("closed") | (F.col("batch") == F.lit(latest))
+    return windows.where(keep).select(*names)
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
