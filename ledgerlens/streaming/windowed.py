@@ -94,7 +94,10 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
          .select("txn_id", "ts", "ingest_ts", "watermark")
          .write.mode("overwrite").parquet(f"{out_dir}/late/{part}"))
 
-        accepted = marked.where(~F.col("late")).dropDuplicates(["txn_id"])
+        rev = F.col("quantity").cast("double") * F.col("price")
+        accepted = (marked.where(~F.col("late"))
+                    .select("txn_id", "ingest_hour", "w", rev.alias("rev"))
+                    .dropDuplicates(["txn_id"]))
         if last_hour is not None:
             # Copies of a transaction arrive in the same ingest hour; that hour
             # may have started in the previous batch.
@@ -103,11 +106,10 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
                 ["ingest_hour", "txn_id"], "left_anti")
         accepted = accepted.persist()
 
-        rev = F.col("quantity").cast("double") * F.col("price")
         partial = (accepted.groupBy(F.col("w.start").alias("window_start"),
                                     F.col("w.end").alias("window_end"))
-                   .agg(F.count("*").alias("n"), F.sum(rev).alias("rev_sum"),
-                        F.count(rev).alias("rev_n")))
+                   .agg(F.count("*").alias("n"), F.sum("rev").alias("rev_sum"),
+                        F.count("rev").alias("rev_n")))
         merged = (partial.unionByName(open_prev)
                   .groupBy("window_start", "window_end")
                   .agg(F.sum("n").alias("n"), F.sum("rev_sum").alias("rev_sum"),
