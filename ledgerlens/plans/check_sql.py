@@ -378,3 +378,43 @@ WITH s AS (SELECT city, COUNT(*) AS n FROM customer_docs WHERE city IS NOT NULL
 SELECT lower(trim(nfc_normalize(city))) AS canonical_city, COUNT(*) AS spellings,
        SUM(n) AS customers, list_sort(list(city)) AS variants
 FROM s GROUP BY 1 HAVING COUNT(*) >= 2"""
+
+
+def _counts(column: str, parts: list[tuple[str, str]]) -> str:
+    """One row per stored report or dataset: its name and its row count."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {column}, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({statement})"
+        for name, statement in parts)
+
+
+FILE_REPORT_BATCH_SQL = _counts("report", [
+    ("category_analysis", CATEGORY_SUMMARY_SQL),
+    ("top_products", TOP_PRODUCTS_SQL),
+    ("regional_analysis", REGIONAL_SUMMARY_SQL),
+    ("high_value_sales", HIGH_VALUE_SALES_SQL),
+    ("monthly_analysis", MONTHLY_SUMMARY_SQL),
+    ("valuable_customers", VALUABLE_CUSTOMERS_SQL)])
+
+DOC_REPORT_BATCH_SQL = _counts("report", [
+    ("category_analysis", CATEGORY_REVENUE_SQL),
+    ("regional_analysis", REGIONAL_ORDER_VALUE_SQL),
+    ("sales_with_customers", SALES_WITH_CUSTOMERS_SQL),
+    ("city_revenue", CITY_REVENUE_SQL)])
+
+# The document reports are only delivered when the collection has rows.
+COMBINED_REPORT_BATCH_SQL = _counts("report", [
+    ("sales_summary", CATEGORY_PRICE_SUMMARY_SQL),
+    ("region_revenue_sql", REGION_REVENUE_SQL_CHECK_SQL)]) + """
+UNION ALL
+SELECT * FROM (""" + _counts("report", [
+    ("doc_category_totals", DOC_CATEGORY_TOTALS_SQL),
+    ("combined_revenue", COMBINED_REVENUE_SQL)]) + """)
+WHERE EXISTS (SELECT 1 FROM sale_docs)"""
+
+DASHBOARD_REFRESH_SQL = _counts("dataset", [
+    ("kpi_snapshot", KPI_SNAPSHOT_SQL),
+    ("category_share", CATEGORY_SHARE_SQL),
+    ("revenue_trend", REVENUE_TREND_SQL),
+    ("region_share", REGION_SHARE_SQL),
+    ("hourly_sales", HOURLY_SALES_SQL),
+    ("recent_transactions", RECENT_TRANSACTIONS_SQL)])

@@ -120,3 +120,18 @@ def test_reports_over_a_deduplicated_table_skip_no_transaction(spark):
                    transactions.hourly_sales, transactions.kpi_snapshot,
                    transactions.recent_transactions):
         _same(report(unique, deduplicated=True), report(txns))
+
+
+def test_job_counts_match_their_statements(spark, scratch):
+    from ledgerlens import queries as q
+    from ledgerlens.plans import check_sql as sql
+    from tests.compare import duck_rows
+
+    tables_dir = f"{data_root()}/sf0.001"
+    for job, statement in ((q.file_report_batch, sql.FILE_REPORT_BATCH_SQL),
+                           (q.doc_report_batch, sql.DOC_REPORT_BATCH_SQL),
+                           (q.combined_report_batch, sql.COMBINED_REPORT_BATCH_SQL),
+                           (q.dashboard_refresh, sql.DASHBOARD_REFRESH_SQL)):
+        got = job(spark, tables_dir)
+        cols, expected = duck_rows(tables_dir, statement)
+        assert_same_rows(got.collect(), got.columns, cols, expected)
