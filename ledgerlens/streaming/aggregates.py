@@ -26,12 +26,18 @@ def product_revenue_stream(ingested: DataFrame) -> DataFrame:
 
 
 def rank_products(totals: DataFrame) -> DataFrame:
+    """Highest revenue first, then product name."""
     return totals.orderBy(F.col("product_revenue").desc_nulls_last(),
                           F.col("product").asc_nulls_last())
 
 
 def run_product_revenue(spark: SparkSession, table_dir: str, out_dir: str,
                         checkpoint_dir: str, every: str | None = None):
+    """Keep the product ranking of ``out_dir`` current with the ingested table.
+
+    The state is one row per product, held by Spark in the checkpoint; the
+    complete ranking replaces the stored one after every micro-batch.
+    """
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
