@@ -59,14 +59,7 @@ def is_iso_date(text: Column | str) -> Column:
     return iso_date(text).isNotNull()
 
 
-def is_int32_text(text: Column | str) -> Column:
-    return strict_int(text, SIGNED_INTEGER_TEXT).isNotNull()
-
-
-def is_int64_text(text: Column | str) -> Column:
-    return strict_bigint(text).isNotNull()
-
-
 def is_decimal_number_text(text: Column | str) -> Column:
+    """True for a decimal number, optionally with an exponent (no spaces)."""
     t = _col(text)
     return t.rlike(DECIMAL_NUMBER_TEXT) & _try_cast(t, "DOUBLE").isNotNull()

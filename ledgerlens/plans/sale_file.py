@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import mean_of
 from ledgerlens.functions.parse import (
+    SIGNED_INTEGER_TEXT,
     is_decimal_number_text,
-    is_int32_text,
-    is_int64_text,
     is_iso_date,
     iso_date,
 )
@@ -180,8 +179,19 @@ def duplicate_sale_lines(raw: DataFrame) -> DataFrame:
     return sets.select("file_name", "first_line", "copies", *SALE_FILE_FIELDS)
 
 
-_INFERENCE_ORDER = (("INT", is_int32_text), ("BIGINT", is_int64_text),
-                    ("DOUBLE", is_decimal_number_text), ("DATE", is_iso_date))
+# Candidate types in inference order, each with its bit in a value's mask.
+_INFERENCE_ORDER = (("INT", 1), ("BIGINT", 2), ("DOUBLE", 4), ("DATE", 8))
+
+
+def _type_mask(text) -> F.Column:
+    """Bitmask of the candidate types a non-null text satisfies."""
+    digits = text.rlike(SIGNED_INTEGER_TEXT)
+    int32 = digits & text.try_cast("INT").isNotNull()
+    int64 = digits & text.try_cast("BIGINT").isNotNull()
+    return (F.when(int32, 1).otherwise(0)
+            + F.when(int64, 2).otherwise(0)
+            + F.when(is_decimal_number_text(text), 4).otherwise(0)
+            + F.when(is_iso_date(text), 8).otherwise(0))
 
 
 def infer_sale_file_schema(raw: DataFrame) -> DataFrame:
@@ -189,25 +199,22 @@ def infer_sale_file_schema(raw: DataFrame) -> DataFrame:
 
     Values are every line except line 1 of each file; nulls are ignored. The
     type is the first of INT, BIGINT, DOUBLE, DATE that every value satisfies,
-    else STRING. One aggregation pass computes all 7 x 4 tests at once with
-    map-side combining; the result is then unpivoted into seven rows.
+    else STRING. Each value gets a bitmask of the types it satisfies; one
+    aggregation pass ANDs the masks per field (map-side combined), so the
+    first bit left standing names the type. The result is unpivoted into
+    seven rows.
     """
     values = raw.where(F.col("line_no") != 1)
-    aggs = []
-    for name in SALE_FILE_FIELDS:
-        col = F.col(name)
-        aggs.append(F.count(col).alias(f"{name}__n"))
-        for type_name, test in _INFERENCE_ORDER:
-            # bool_and over non-null values only: a null value never fails.
-            aggs.append(F.bool_and(F.when(col.isNotNull(), test(col)))
-                        .alias(f"{name}__{type_name}"))
-    flags = values.agg(*aggs)
+    masks = values.select(*[
+        F.when(F.col(name).isNotNull(), _type_mask(F.col(name))).alias(name)
+        for name in SALE_FILE_FIELDS])
+    # bit_and skips nulls; a field with no value at all stays null (STRING).
+    flags = masks.agg(*[F.bit_and(name).alias(name) for name in SALE_FILE_FIELDS])
     rows = []
     for position, name in enumerate(SALE_FILE_FIELDS, start=1):
         chosen = F.lit("STRING")
-        for type_name, _ in reversed(_INFERENCE_ORDER):
-            chosen = F.when((F.col(f"{name}__n") > 0)
-                            & F.coalesce(F.col(f"{name}__{type_name}"), F.lit(False)),
+        for type_name, bit in reversed(_INFERENCE_ORDER):
+            chosen = F.when(F.coalesce(F.col(name), F.lit(0)).bitwiseAND(bit) != 0,
                             F.lit(type_name)).otherwise(chosen)
         rows.append(F.struct(F.lit(position).alias("position"),
                              F.lit(name).alias("column_name"),

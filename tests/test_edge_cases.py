@@ -251,3 +251,22 @@ def test_incremental_ingest_loads_each_file_once(spark, scratch):
     assert sorted((r["file_name"], r["line_no"]) for r in table.collect()) == [("a", 2), ("b", 2)]
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert sorted(r["reason"] for r in quarantine) == ["bad_quantity", "header"]
+
+
+def test_schema_inference_outcomes(spark):
+    # date: DATE; product: BIGINT; category: DOUBLE; quantity: INT (line 1 of
+    # each file is skipped, a later header-like text is data); price: a
+    # spaced number is not a number -> STRING; customer_id: all null ->
+    # STRING; region: INT and DATE values mixed -> STRING.
+    raw = lines(spark, [
+        ("f", 1, "date", "product", "category", "quantity", "price", None, "region"),
+        ("f", 2, "2024-01-15", "3000000000", "1.5", "1", "10", None, "7"),
+        ("f", 3, "2024-02-29", "-5", "2e3", "-2", " 10", None, "2024-01-01"),
+        ("g", 1, "date", "product", "category", "quantity", "price", None, "region"),
+        ("g", 2, None, "7", ".5", None, "3", None, None),
+    ])
+    got = {r["column_name"]: r["inferred_type"]
+           for r in sale_file.infer_sale_file_schema(raw).collect()}
+    assert got == {"date": "DATE", "product": "BIGINT", "category": "DOUBLE",
+                   "quantity": "INT", "price": "STRING", "customer_id": "STRING",
+                   "region": "STRING"}
