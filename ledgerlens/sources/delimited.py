@@ -2,8 +2,9 @@
 
 ``read_sale_lines`` turns uploaded comma-separated files into the raw line
 table (``file_name``, ``line_no`` and the seven text fields) without a driver
-pass: lines are numbered per file by counting the lines of each input split
-and adding the counts of the earlier splits of the same file.
+pass and without sorting the text: lines are numbered per file from their
+position in their input split plus the line counts of the earlier splits of
+the same file.
 """
 
 from __future__ import annotations
@@ -32,28 +33,29 @@ def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
 
     Every physical line is kept (headers and empty lines included) so that
     line numbers match the file. ``file_name`` is the file's base name.
+
+    Lines are numbered without sorting or shuffling the text. One task reads
+    each input split from start to end, so within a split
+    ``monotonically_increasing_id`` is consecutive and a line's position in
+    the split is its id minus the split's first id. A small table with one
+    row per split (line count and first id, map-side aggregated) gives each
+    split the number of lines in the earlier splits of its file.
     """
     raw = (spark.read.text(path)
            .select(F.col("value"),
                    F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("row_id")))
-    # Rows of one split are read by one task, in file order, so the row id
-    # orders them. Split sizes are bounded by spark.sql.files.maxPartitionBytes.
-    within = Window.partitionBy("file_name", "split_start").orderBy("row_id")
-    numbered = raw.withColumn("pos", F.row_number().over(within))
-    split_sizes = (numbered.groupBy("file_name", "split_start")
-                   .agg(F.count("*").alias("n")))
     earlier = (Window.partitionBy("file_name").orderBy("split_start")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = split_sizes.select(
-        "file_name", "split_start",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    lines = numbered.join(offsets, ["file_name", "split_start"])
-    return lines.select(
-        "file_name",
-        (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"),
-        *split_fields(F.col("value"), sep=sep))
+    splits = (raw.groupBy("file_name", "split_start")
+              .agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
+              .select("file_name", "split_start", "first_id",
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    lines = raw.join(splits, ["file_name", "split_start"])
+    line_no = F.col("offset") + F.col("row_id") - F.col("first_id") + F.lit(1)
+    return lines.select("file_name", line_no.cast("bigint").alias("line_no"),
+                        *split_fields(F.col("value"), sep=sep))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

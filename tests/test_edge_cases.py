@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
+
 
 from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
@@ -168,7 +170,8 @@ def test_kpi_window_bounds(spark):
     assert [r["txn_id"] for r in recent] == [3, 1]
 
 
-def test_read_sale_lines_numbers_every_line(spark, scratch):
+@pytest.mark.parametrize("split_bytes", ["2048", None])
+def test_read_sale_lines_numbers_every_line(spark, scratch, split_bytes):
     # Made-up upload files for the test.
     os.makedirs(f"{scratch}/in")
     body = ["date,product,category,quantity,price,customer_id,region",
@@ -178,7 +181,8 @@ def test_read_sale_lines_numbers_every_line(spark, scratch):
     for name in ("a.csv", "b.csv"):
         with open(f"{scratch}/in/{name}", "w") as fh:
             fh.write("\n".join(body * 50) + "\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    if split_bytes:   # many small splits per file, one task each
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
         got = delimited.read_sale_lines(spark, f"{scratch}/in").collect()
     finally:
