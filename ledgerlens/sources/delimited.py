@@ -9,8 +9,6 @@ the same file.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +16,15 @@ from ledgerlens.sources.tables import SALE_FILE_FIELDS
 
 
 def split_fields(line: F.Column, fields=SALE_FILE_FIELDS, sep: str = ",") -> list:
-    """Positional plain split (no quoting): empty fields and missing trailing
-    fields are null, extra fields are ignored."""
-    parts = F.split(line, re.escape(sep), -1)
-    out = []
-    for i, name in enumerate(fields):
-        value = F.get(parts, i)
-        out.append(F.when(value != "", value).alias(name))
-    return out
+    """The positional fields of one delimited line, parsed by Spark's CSV
+    parser: quoted fields may hold the separator, surrounding spaces are
+    kept, empty fields are null, missing trailing fields are null and extra
+    fields are ignored."""
+    schema = ", ".join(f"`{name}` STRING" for name in fields)
+    parsed = F.from_csv(line, schema, {"sep": sep, "mode": "PERMISSIVE",
+                                       "ignoreLeadingWhiteSpace": "false",
+                                       "ignoreTrailingWhiteSpace": "false"})
+    return [F.col("_fields")[name].alias(name) for name in fields], parsed
 
 
 def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -54,8 +53,10 @@ def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
     lines = raw.join(splits, ["file_name", "split_start"])
     line_no = F.col("offset") + F.col("row_id") - F.col("first_id") + F.lit(1)
-    return lines.select("file_name", line_no.cast("bigint").alias("line_no"),
-                        *split_fields(F.col("value"), sep=sep))
+    fields, parsed = split_fields(F.col("value"), sep=sep)
+    return (lines.select("file_name", line_no.cast("bigint").alias("line_no"),
+                         parsed.alias("_fields"))
+            .select("file_name", "line_no", *fields))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

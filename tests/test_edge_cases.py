@@ -11,6 +11,7 @@ from ledgerlens.jobs import ingest, reports
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
 from ledgerlens.sources import collections, delimited
 from ledgerlens.sources.tables import SCHEMAS
+from tests.conftest import data_root
 
 LINE_SCHEMA = SCHEMAS["shop_sale_file"]
 D = decimal.Decimal
@@ -274,3 +275,23 @@ def test_schema_inference_outcomes(spark):
     assert got == {"date": "DATE", "product": "BIGINT", "category": "DOUBLE",
                    "quantity": "INT", "price": "STRING", "customer_id": "STRING",
                    "region": "STRING"}
+
+
+def test_upload_files_round_trip_through_the_reader(spark, scratch):
+    """The sales file, written back as CSV upload files (fields holding a
+    comma are quoted), reads back line for line."""
+    import csv
+
+    table = spark.read.parquet(f"{data_root()}/odd/shop_sale_file.parquet")
+    rows = table.orderBy("file_name", "line_no").collect()
+    os.makedirs(f"{scratch}/uploads")
+    for name in sorted({r["file_name"] for r in rows}):
+        with open(f"{scratch}/uploads/{name}", "w", newline="") as fh:
+            writer = csv.writer(fh, lineterminator="\n")
+            for r in rows:
+                if r["file_name"] == name:
+                    writer.writerow(["" if r[f] is None else r[f] for f in
+                                     ("date", "product", "category", "quantity", "price",
+                                      "customer_id", "region")])
+    got = delimited.read_sale_lines(spark, f"{scratch}/uploads")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in rows)
