@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import quarantined_lines, typed_sales
 from ledgerlens.sources.collections import read_collection, write_collection
+from ledgerlens.sources.delimited import number_lines, text_lines
 from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SALE_DOCS, SCHEMAS, SALE_FILE
 from ledgerlens.streaming.source import start
@@ -41,12 +42,14 @@ def sale_file_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
 BATCH_COL = "load_batch"
 
 
-def _load_batch(spark: SparkSession, out_dir: str):
+def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
     sales_dir = f"{out_dir}/sales"
     quarantine_dir = f"{out_dir}/quarantine"
     files_dir = f"{out_dir}/loaded_files"
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         names = batch.select("file_name").distinct()
         if path_exists(spark, files_dir):
             loaded = (spark.read.schema(f"file_name STRING, {BATCH_COL} BIGINT")
@@ -87,6 +90,31 @@ def incremental_sale_file_ingest(spark: SparkSession, source_dir: str, out_dir:
     return read_loaded_sales(spark, out_dir)
 
 
+def incremental_upload_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
+                              checkpoint_dir: str, glob: str = "*.csv", sep: str = ",",
+                              max_files_per_batch: int | None = None,
+                              every: str | None = None):
+    """Load newly arrived CSV upload files into the clean sales table.
+
+    The landing folder is read as a text stream; inside each micro-batch the
+    lines are numbered per file (``sources.delimited.number_lines``) and then
+    loaded exactly like the raw line table: each upload file once, with the
+    same typing, quarantine and restart safety. Without ``every`` it loads
+    what has arrived and returns the clean table; with ``every`` it keeps
+    running and returns the streaming query.
+    """
+    reader = spark.readStream.option("pathGlobFilter", glob)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = text_lines(reader.text(landing_dir))
+    writer = (stream.writeStream
+              .foreachBatch(_load_batch(spark, out_dir,
+                                        prepare=lambda b: number_lines(b, sep=sep)))
+              .option("checkpointLocation", checkpoint_dir))
+    query = start(writer, every)
+    return query if every else read_loaded_sales(spark, out_dir)
+
+
 def read_loaded_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean sales table built by the incremental loads."""
     return spark.read.parquet(f"{out_dir}/sales").drop(BATCH_COL)

@@ -27,11 +27,16 @@ def split_fields(line: F.Column, fields=SALE_FILE_FIELDS, sep: str = ",") -> lis
     return [F.col("_fields")[name].alias(name) for name in fields], parsed
 
 
-def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read uploaded sales files as the raw line table.
+def text_lines(reader_df: DataFrame) -> DataFrame:
+    """The lines of a text read with the file and split each came from."""
+    return reader_df.select(F.col("value"),
+                            F.col("_metadata.file_name").alias("file_name"),
+                            F.col("_metadata.file_block_start").alias("split_start"))
 
-    Every physical line is kept (headers and empty lines included) so that
-    line numbers match the file. ``file_name`` is the file's base name.
+
+def number_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Turn text lines (``value``, ``file_name``, ``split_start``) into the raw
+    line table with per-file line numbers.
 
     Lines are numbered without sorting or shuffling the text. One task reads
     each input split from start to end, so within a split
@@ -40,25 +45,30 @@ def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     row per split (line count and first id, map-side aggregated) gives each
     split the number of lines in the earlier splits of its file.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("value"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("split_start"),
-                   F.monotonically_increasing_id().alias("row_id")))
+    raw = lines.withColumn("row_id", F.monotonically_increasing_id())
     earlier = (Window.partitionBy("file_name").orderBy("split_start")
                .rowsBetween(Window.unboundedPreceding, -1))
     splits = (raw.groupBy("file_name", "split_start")
               .agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
               .select("file_name", "split_start", "first_id",
                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
-    lines = raw.join(splits, ["file_name", "split_start"])
+    joined = raw.join(splits, ["file_name", "split_start"])
     line_no = F.col("offset") + F.col("row_id") - F.col("first_id") + F.lit(1)
     fields, parsed = split_fields(F.col("value"), sep=sep)
-    return (lines.select("file_name", line_no.cast("bigint").alias("line_no"),
-                         parsed.alias("_fields"))
+    return (joined.select("file_name", line_no.cast("bigint").alias("line_no"),
+                          parsed.alias("_fields"))
             .select("file_name", "line_no", *fields))
 
 
+def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read uploaded sales files as the raw line table.
+
+    Every physical line is kept (headers and empty lines included) so that
+    line numbers match the file. ``file_name`` is the file's base name.
+    """
+    return number_lines(text_lines(spark.read.text(path)), sep=sep)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Header names and inferred types, as a header-and-inference read does.
 

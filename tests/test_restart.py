@@ -1,6 +1,9 @@
 """A job stopped in the middle of a micro-batch resumes without losing or
 repeating rows."""
 
+import decimal
+import os
+
 import pytest
 
 from ledgerlens.jobs import ingest
@@ -56,3 +59,38 @@ def test_txn_ingest_resumes_after_a_failed_write(spark, scratch, monkeypatch):
     got = txn_ingest.read_ingested(spark, table_dir)
     cols, expected = duck_rows(tables_dir, sql.TXN_DEDUP_SQL)
     assert_same_rows(got.collect(), got.columns, cols, expected)
+
+
+def test_upload_files_load_once_as_they_arrive(spark, scratch):
+    # Made-up upload files for the test.
+    land = f"{scratch}/landing"
+    os.makedirs(land)
+    header = "date,product,category,quantity,price,customer_id,region"
+    files = {
+        "a.csv": [header, "2024-01-15,Laptop,Electronics,2,1200.00,C001,North",
+                  '2024-01-16,Phone,Electronics,1,"1,299.00",C002,South'],
+        "b.csv": [header, "2024-01-17,Tablet,Electronics,x,500.00,C003, East ", "",
+                  header, ",Chair,Furniture,1,150,C004,West"],
+    }
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+
+    def land_file(name):
+        with open(f"{land}/{name}", "w") as fh:
+            fh.write("\n".join(files[name]) + "\n")
+
+    land_file("a.csv")
+    ingest.incremental_upload_ingest(spark, land, out, ck)
+    land_file("b.csv")
+    table = ingest.incremental_upload_ingest(spark, land, out, ck)
+    table = ingest.incremental_upload_ingest(spark, land, out, ck)   # nothing new
+    got = sorted((r["file_name"], r["line_no"], r["quantity"], r["price"], r["region"])
+                 for r in table.collect())
+    assert got == [("a.csv", 2, 2, decimal.Decimal("1200.00"), "North"),
+                   ("a.csv", 3, 1, None, "South"),
+                   ("b.csv", 2, None, decimal.Decimal("500.00"), " East ")]
+    reasons = sorted((r["file_name"], r["line_no"], r["reason"])
+                     for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == [("a.csv", 1, "header"), ("a.csv", 3, "bad_price"),
+                       ("b.csv", 1, "header"), ("b.csv", 2, "bad_quantity"),
+                       ("b.csv", 3, "missing_date"), ("b.csv", 4, "header"),
+                       ("b.csv", 5, "missing_date")]
