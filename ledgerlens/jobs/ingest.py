@@ -50,6 +50,8 @@ def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
     def load(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
+        # Read by three writes below; keep it rather than re-read the files.
+        batch = batch.persist()
         names = batch.select("file_name").distinct()
         if path_exists(spark, files_dir):
             loaded = (spark.read.schema(f"file_name STRING, {BATCH_COL} BIGINT")
@@ -64,6 +66,7 @@ def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
         # The log is written last: a file counts as loaded only once its lines are stored.
         names.write.mode("overwrite").parquet(f"{files_dir}/{part}")
         names.unpersist()
+        batch.unpersist()
 
     return load
 
