@@ -418,3 +418,11 @@ DASHBOARD_REFRESH_SQL = _counts("dataset", [
     ("region_share", REGION_SHARE_SQL),
     ("hourly_sales", HOURLY_SALES_SQL),
     ("recent_transactions", RECENT_TRANSACTIONS_SQL)])
+
+MONTHLY_CATEGORY_REVENUE_SQL = _CLEAN + """
+SELECT date_trunc('month', TRY_CAST(date AS DATE))::DATE AS month, category,
+       COUNT(*) AS sales, SUM(rev) AS revenue
+FROM sales
+WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(date AS DATE) IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""

@@ -238,3 +238,19 @@ def region_spelling_variants(raw: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("spellings"), F.sum("n").alias("lines"),
                  F.array_sort(F.collect_list("region")).alias("variants"))
             .where(F.col("spellings") >= 2))
+
+
+def monthly_category_revenue(raw: DataFrame) -> DataFrame:
+    """Sales and revenue per calendar month and category, for a stacked trend.
+
+    Only lines whose date text is a real ``yyyy-MM-dd`` day take part (a
+    malformed date has no month); ``month`` is the first day of the month.
+    One row per month and category text with such a line, ordered by month
+    then category.
+    """
+    month = F.trunc(iso_date("date"), "month")
+    rows = sales_with_rev(raw, month.alias("month"), "category").where(
+        F.col("month").isNotNull())
+    return (rows.groupBy("month", "category")
+            .agg(F.count("*").alias("sales"), F.sum("rev").alias("revenue"))
+            .orderBy("month", F.col("category").asc_nulls_last()))

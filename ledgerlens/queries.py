@@ -89,6 +89,10 @@ def duplicate_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_file.duplicate_sale_lines(t.sale_file(spark, tables_dir))
 
 
+def monthly_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sale_file.monthly_category_revenue(t.sale_file(spark, tables_dir))
+
+
 def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_file.region_spelling_variants(t.sale_file(spark, tables_dir))
 
