@@ -96,7 +96,9 @@ def combined_report_batch(spark: SparkSession, raw: DataFrame, docs: DataFrame,
                           out_dir: str) -> DataFrame:
     """Store the category price summary, deliver the SQL regional report and,
     when the document collection has rows, the document and combined reports."""
-    base = clean_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    # The three sales reports here use only these columns: cache just them.
+    base = (clean_lines(raw).select("date", "category", "region", "quantity", "price")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     folders = [("sales_summary", f"{out_dir}/sales_summary", "csv_header"),
                ("region_revenue_sql", f"{out_dir}/region_revenue_sql", "parquet")]
     try:
