@@ -136,6 +136,7 @@ def test_customer_joins_drop_unknown_and_null_codes(spark):
         ("1", "2024-01-01", "p", "c", 1, 5.0, "C1", "R", 5.0),
         ("2", "2024-01-01", "p", "c", 1, 5.0, "C9", "R", None),
         ("3", "2024-01-01", "p", "c", 1, 5.0, None, "R", 4.0)], SCHEMAS["sale_docs"])
+    # A made-up customer for the test.
     customers = spark.createDataFrame([("C1", "Ann", " ANN@X.TEST ", 30, "Oslo")],
                                       SCHEMAS["customer_docs"])
     joined = sale_docs.sales_with_customers(docs, customers).collect()
