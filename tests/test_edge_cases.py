@@ -296,3 +296,26 @@ def test_upload_files_round_trip_through_the_reader(spark, scratch):
                                       "customer_id", "region")])
     got = delimited.read_sale_lines(spark, f"{scratch}/uploads")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in rows)
+
+
+@pytest.mark.parametrize("spread", [1, 3, 8])
+def test_pairs_with_a_hot_category_match_brute_force(spark, spread):
+    import collections
+    import random
+
+    rng = random.Random(spread)
+    rows = [(i, "hot" if i % 3 == 0 else f"c{rng.randint(0, 20)}",
+             None if i % 17 == 0 else float(i), dt.date(2024, 1, 1)) for i in range(900)]
+    rows.append((900, None, 1.0, dt.date(2024, 1, 1)))
+    m = spark.createDataFrame(rows, SCHEMAS["bench_measures"])
+    got = collections.Counter(
+        (r["id"], r["category"], r["value"])
+        for r in measurements.measurement_category_pairs(m, spread=spread).collect())
+    by_cat = collections.defaultdict(list)
+    for r in rows:
+        if r[1] is not None:
+            by_cat[r[1]].append(r)
+    expected = collections.Counter(
+        (a[0], cat, b[2]) for cat, group in by_cat.items() for a in group for b in group)
+    assert got == expected
+    assert sum(got.values()) == measurements.measurement_pair_count(m).first()["join_count"]
