@@ -73,12 +73,14 @@ def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
 
 def incremental_sale_file_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                                  checkpoint_dir: str, glob: str | None = None,
-                                 max_files_per_batch: int | None = None) -> DataFrame:
+                                 max_files_per_batch: int | None = None,
+                                 every: str | None = None):
     """Load newly arrived raw line files into the clean sales table.
 
     ``source_dir`` holds Parquet files of the raw line table; ``glob``
-    optionally restricts which files of it are read. Returns the clean table
-    after the run (all batches stored so far).
+    optionally restricts which files of it are read. Without ``every`` it
+    loads what has arrived and returns the clean table (all batches stored so
+    far); with ``every`` it keeps running and returns the streaming query.
     """
     reader = spark.readStream.schema(SCHEMAS[SALE_FILE])
     if glob:
@@ -89,8 +91,8 @@ def incremental_sale_file_ingest(spark: SparkSession, source_dir: str, out_dir:
     writer = (stream.writeStream
               .foreachBatch(_load_batch(spark, out_dir))
               .option("checkpointLocation", checkpoint_dir))
-    start(writer)
-    return read_loaded_sales(spark, out_dir)
+    query = start(writer, every)
+    return query if every else read_loaded_sales(spark, out_dir)
 
 
 def incremental_upload_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
