@@ -70,7 +70,8 @@ def rules(m: str) -> dict[str, F.Column]:
         "too_short": words < 50,
         "repetitive": 100 * F.col(f"{m}.n_repeat_words") > 50 * words,
         "symbols": F.col(f"{m}.n_symbols") > 0.1 * words,
-        "repeated_lines": F.col(f"{m}.n_dup_lines") > 0.3 * F.col(f"{m}.n_lines"),
+        "repeated_lines": (F.col(f"{m}.n_dup_lines") > 2)
+                          & (F.col(f"{m}.n_dup_lines") > 0.3 * F.col(f"{m}.n_lines")),
         "word_length": (chars < 2 * words) | (chars > 14 * words),
         "capitals": F.col(f"{m}.n_capitals") > 0.3 * chars,
     }
