@@ -1,17 +1,19 @@
 """One entry point per training-data operator, taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds ``documents``, ``labels`` and ``pages`` as
-``<name>.parquet``. Each function applies its operator with production
+``<name>.parquet``; vocabulary files lie in the folder ``TOKENIZER_DIR`` names. Each function applies its operator with production
 parameters to the whole table and returns one compact row per document, page
 or piece.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, host_rules, mixing, simhash
+from ledgerlens.llm import exact_dedup, host_rules, mixing, packing, prefix_tokens, simhash
 from ledgerlens.llm.common import documents
 
 
@@ -41,3 +43,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(documents(spark, tables_dir).select("doc_id", "text", "source"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of each document, and how much of it fits a window of 512."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = documents(spark, tables_dir).select(
+        "doc_id", prefix_tokens.prefix_tokens(F.col("text"), path, budget=512).alias("t"))
+    return counted.select("doc_id", "t.n_bytes", "t.n_tokens",
+                          (F.col("t.n_tokens") > 512).alias("over_limit"), "t.fit_bytes")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(documents(spark, tables_dir), path, capacity=4096, end_id=1)
