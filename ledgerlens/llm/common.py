@@ -15,13 +15,18 @@ from ledgerlens.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared folder."""
+    return f"{shared_dir(spark)}/ledgerlens-llm/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Cuts the lineage, computes the rows once for several readers, and lets
     Spark see the true size before it plans a join with them.
     """
-    path = f"{shared_dir(df.sparkSession)}/ledgerlens-llm/{name}-{uuid.uuid4().hex}"
+    path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -13,8 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, host_rules, mixing, packing, prefix_tokens, simhash
-from ledgerlens.llm.common import documents
+from ledgerlens.llm import (exact_dedup, host_rules, mixing, packing, prefix_tokens,
+                            quality_model, simhash, warc)
+from ledgerlens.llm.common import documents, fold, shared_path
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score per document, learned from the labels outside the held-out fifth."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    model = quality_model.learn(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
+    return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+                       quality_model.score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +69,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(documents(spark, tables_dir), path, capacity=4096, end_id=1)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, equal payloads stored once."""
+    path = shared_path(spark, "archives")
+    warc.write_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
+    records = warc.read_archives(spark, path, payloads=False).where("problem is null")
+    return records.select(
+        warc.page_id("record_id").alias("page_id"), "payload_bytes",
+        F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
+        warc.page_id("refers_to").alias("refers_to"))
