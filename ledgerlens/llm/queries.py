@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, host_rules, mixing, packing, prefix_tokens,
-                            quality_model, simhash, warc)
+from ledgerlens.llm import (exact_dedup, host_rules, language_model, mixing, packing,
+                            prefix_tokens, quality_model, simhash, warc)
 from ledgerlens.llm.common import documents, fold, shared_path
 
 
@@ -37,6 +37,13 @@ def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
             "base_failed", "kept", "failures", "host_failure_rate")))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelihood of each document under a language model that has not seen a tenth of them."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scored = language_model.score_documents(documents(spark, tables_dir), training=~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of each document, and which one stays."""
     return exact_dedup.copy_groups(documents(spark, tables_dir))
