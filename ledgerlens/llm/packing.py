@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from ledgerlens.llm.common import stored, utf8
 
 SLICES = 64
 STEPS = 256  # coarse lengths per sequence
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class WordIds:
@@ -56,21 +57,24 @@ class WordIds:
         if len(known) > CACHED_WORDS:
             known.clear()
         if new := list(set(words).difference(known)):
-            found = self.encoder.encode_batch_fast([w.decode() for w in new],
-                                                   add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            found = self.encoder.encode([w.decode() for w in new], is_pretokenized=True,
+                                        add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(found.word_ids, np.arange(len(new)), "right")).tolist()
+            known.update((w, ids[a:b]) for w, a, b in zip(new, [0, *ends], ends))
         return b"".join([known[w] for w in words])
 
 
-_encoders: dict[str, WordIds] = {}  # per Python worker
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> WordIds:
+    """One encoder per vocabulary and Python worker, so that its words stay known."""
+    return WordIds(path)
 
 
 def cut_documents(text: Column, tokenizer: str, capacity: int, end_id: int) -> Column:
     """Per text, an array of its pieces: start, length and CRC-32 of the ids."""
     def cut(texts: pa.Array) -> pa.Array:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordIds(tokenizer)
-        ids, end, step = _encoders[tokenizer], np.array([end_id], "<u4").tobytes(), 4 * capacity
+        ids, end, step = word_ids(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * capacity
         starts, lengths, sums, first = [], [], [], [0]
         for t in utf8(texts):
             row = ids.encode(t) + end

@@ -17,6 +17,7 @@ default. At a byte inside a character the count is that of the bytes so far.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SPACES = regex.compile(r"\p{White_Space}{2,}(?=\P{White_Space})")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -80,7 +81,7 @@ class PrefixCounter:
         """Whether encoding ``last + token`` gives these two tokens."""
         known = self.pairs.get((last, token))
         if known is None:
-            if len(self.pairs) > 4 * CACHED_WORDS:
+            if len(self.pairs) > CACHED_WORDS:
                 self.pairs.clear()
             known = self.merge(last + token) == ([last, token] if last else [token])
             self.pairs[last, token] = known
@@ -159,7 +160,10 @@ def fitting_bytes(text: bytes, counts: np.ndarray, budget: int) -> int:
     return int(ends[-1]) + 1 if len(ends) else 0
 
 
-_counters: dict[str, PrefixCounter] = {}  # per Python worker
+@lru_cache(maxsize=2)
+def prefix_counter(path: str) -> PrefixCounter:
+    """One counter per vocabulary and Python worker, so that its words stay known."""
+    return PrefixCounter(path)
 
 
 def prefix_tokens(text: Column, tokenizer: str, budget: int, keep_prefixes: bool = False) -> Column:
@@ -172,9 +176,7 @@ def prefix_tokens(text: Column, tokenizer: str, budget: int, keep_prefixes: bool
     names = ["n_bytes", "n_tokens", "fit_bytes"]
 
     def count(texts: pa.Array) -> pa.Array:
-        if tokenizer not in _counters:
-            _counters[tokenizer] = PrefixCounter(tokenizer)
-        counter, rows, prefixes = _counters[tokenizer], [], []
+        counter, rows, prefixes = prefix_counter(tokenizer), [], []
         for t in utf8(texts):
             counts = counter(t.decode())
             rows.append((len(t), int(counts[-1]) if len(counts) else 0,
