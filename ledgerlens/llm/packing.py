@@ -34,7 +34,7 @@ from ledgerlens.llm.common import stored, utf8
 
 SLICES = 64
 STEPS = 256  # coarse lengths per sequence
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 
 class WordIds:
@@ -207,7 +207,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     file of the tokenizers library that every executor can read."""
     cut = docs.select(F.col(f"`{id_col}`").alias("id"), cut_documents(
         F.col(f"`{text_col}`"), tokenizer, capacity, end_id).alias("pieces"))
-    pieces = stored(cut.select("id", F.posexplode("pieces").alias("piece", "p"))
+    # The outer form: for the plain one, Spark would filter on the pieces and so cut every
+    # document again to see whether it has any.
+    pieces = stored(cut.select("id", F.posexplode_outer("pieces").alias("piece", "p"))
                        .select("id", "piece", "p.*")
                        .withColumn("slice", F.pmod(F.xxhash64("id", "piece", "ids_crc32"),
                                                    F.lit(SLICES)).cast("int")), "pieces")
