@@ -96,17 +96,17 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text",
     # One license per folder that has a licence file, then one answer per folder of files.
     licensed = found.where(F.element_at(parts, -1).rlike(LICENCE_FILE)
                            & F.col(f"{own}.name").isNotNull()).select(
-        F.element_at(folders, -1).alias("at"), F.col(own)).groupBy("at").agg(
+        F.try_element_at(folders, F.lit(-1)).alias("at"), F.col(own)).groupBy("at").agg(
         F.min(F.struct((-F.col(f"{own}.cosine")).alias("far"), F.col(f"{own}.name").alias("name")))
         .alias("l")).select("at", F.col("l.name").alias("name"))
     licensed = stored(licensed, "licensed-folders")
-    wanted = files.where(path.isNotNull()).select(F.element_at(folders, -1).alias("folder"),
+    wanted = files.where(path.isNotNull()).select(F.try_element_at(folders, F.lit(-1)).alias("folder"),
                                                   folders.alias("folders")).distinct()
     inherited = stored(wanted.select("folder", F.explode("folders").alias("at")).join(licensed, "at")
                        .groupBy("folder").agg(F.max_by(F.struct("name", "at"), F.length("at"))
                                               .alias(above)), "inherited-licenses")
     return found.alias("f").join(
-        inherited.alias("i"), F.element_at(folders, -1) == F.col("i.folder"), "left").select(
+        inherited.alias("i"), F.try_element_at(folders, F.lit(-1)) == F.col("i.folder"), "left").select(
         *(F.col(f"f.`{c}`") for c in files.columns if c.lower() != "license"),
         F.struct(F.coalesce(F.col(f"{own}.name"), F.col(f"{above}.name")).alias("name"),
                  F.col(f"{own}.cosine").alias("cosine"),
