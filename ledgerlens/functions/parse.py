@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes accepted by the sales file's typing rules.
-INTEGER_TEXT = r"^-?[0-9]+$"                      # optional '-' then digits
-SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"            # optional sign then digits
-PRICE_TEXT = r"^[0-9]+(\.[0-9]{1,2})?$"           # digits, optional '.' and 1-2 digits
-DECIMAL_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"   # yyyy-MM-dd
+INTEGER_TEXT = r"^-?[0-9]+\z"                      # optional '-' then digits
+SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"            # optional sign then digits
+PRICE_TEXT = r"^[0-9]+(\.[0-9]{1,2})?\z"           # digits, optional '.' and 1-2 digits
+DECIMAL_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"   # yyyy-MM-dd
 
 PRICE_TYPE = "DECIMAL(18,2)"
 

@@ -7,14 +7,14 @@ quarantine with the result of one pass over all lines.
 It is a Structured Streaming query over the folder of raw line files, run
 with an available-now trigger each time the job is started, so Spark's
 checkpoint records which input files were read. Inside each micro-batch the
-lines of upload files (by ``file_name``) already recorded in the loaded-files
-log are skipped, and everything the batch writes goes to folders named after
+lines (by ``file_name`` and ``line_no``) already recorded in the log of loaded
+lines are skipped, and everything the batch writes goes to folders named after
 the batch id and is overwritten on replay: a run stopped at any point is
 replayed from the checkpoint without losing or repeating a line.
 
-An upload file is the unit: its lines are expected to arrive together (in
-one landing file of the raw line table). A later landing file that carries a
-file name already loaded is treated as a re-upload and skipped whole.
+A line is the unit: an upload file may arrive in several landing files, which
+may fall into different micro-batches. A file uploaded again adds only lines
+that it did not have before.
 """
 
 from __future__ import annotations
@@ -45,27 +45,27 @@ BATCH_COL = "load_batch"
 def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
     sales_dir = f"{out_dir}/sales"
     quarantine_dir = f"{out_dir}/quarantine"
-    files_dir = f"{out_dir}/loaded_files"
+    lines_dir = f"{out_dir}/loaded_lines"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if prepare is not None:
             batch = prepare(batch)
         # Read by three writes below; keep it rather than re-read the files.
         batch = batch.persist()
-        names = batch.select("file_name").distinct()
-        if path_exists(spark, files_dir):
-            loaded = (spark.read.schema(f"file_name STRING, {BATCH_COL} BIGINT")
-                      .parquet(files_dir)
-                      .where(F.col(BATCH_COL) != batch_id).select("file_name"))
-            names = names.join(loaded, "file_name", "left_anti")
-        names = names.persist()
-        lines = batch.join(names, "file_name", "left_semi")
+        lines = batch
+        if path_exists(spark, lines_dir):
+            loaded = (spark.read.schema(f"file_name STRING, line_no BIGINT, {BATCH_COL} BIGINT")
+                      .parquet(lines_dir)
+                      .where(F.col(BATCH_COL) != batch_id).select("file_name", "line_no"))
+            lines = lines.join(loaded, ["file_name", "line_no"], "left_anti")
+        lines = lines.persist()
         part = f"{BATCH_COL}={batch_id}"
         typed_sales(lines).write.mode("overwrite").parquet(f"{sales_dir}/{part}")
         quarantined_lines(lines).write.mode("overwrite").parquet(f"{quarantine_dir}/{part}")
-        # The log is written last: a file counts as loaded only once its lines are stored.
-        names.write.mode("overwrite").parquet(f"{files_dir}/{part}")
-        names.unpersist()
+        # The log is written last: a line counts as loaded only once it is stored.
+        (lines.select("file_name", "line_no").distinct()
+         .write.mode("overwrite").parquet(f"{lines_dir}/{part}"))
+        lines.unpersist()
         batch.unpersist()
 
     return load

@@ -15,32 +15,15 @@ def top_n(df: DataFrame, n: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def latest_distinct_keys(df: DataFrame, n: int, time_col: str, id_col: str) -> DataFrame:
-    """The ``n`` largest distinct ``(time_col, id_col)`` keys, latest first.
-
-    Rows that share a key are copies. Each partition first drops its local
-    copies and keeps its own ``n`` largest keys (vectorised with pandas over
-    the two key columns only); the global answer lies within the union of
-    those per-partition lists, which is at most ``n`` rows per partition.
-    This avoids shuffling the whole table to remove copies.
+def since_latest_minutes(df: DataFrame, n: int, time_col: str) -> DataFrame:
+    """The rows from the ``n``-th latest minute that has any rows on.
+
+    These hold the ``n`` latest distinct rows, whatever copies there are. Rows
+    are summed up by minute before anything is shuffled.
     """
-    keys = df.select(time_col, id_col)
-    schema = keys.schema
-
-    def local_top(batches):
-        import pandas as pd
-        best = None
-        for pdf in batches:
-            part = pdf.dropna(subset=[time_col]) if len(pdf) else pdf
-            if best is not None:
-                part = pd.concat([best, part], ignore_index=True)
-            part = part.drop_duplicates()
-            best = part.sort_values([time_col, id_col], ascending=False,
-                                    na_position="last").head(n)
-        if best is not None and len(best):
-            yield best
-
-    candidates = keys.mapInPandas(local_top, schema)
-    return (candidates.dropDuplicates()
-                      .orderBy(F.col(time_col).desc(), F.col(id_col).desc())
-                      .limit(n))
+    minute = F.floor(F.unix_micros(time_col) / 60_000_000)
+    latest = (df.where(F.col(time_col).isNotNull()).select(minute.alias("minute")).distinct()
+              .orderBy(F.col("minute").desc()).limit(n))
+    first = latest.agg(F.min("minute").alias("first_minute"))
+    return (df.join(F.broadcast(first), minute >= F.col("first_minute"))  # one row
+              .drop("first_minute"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.copies import one_per_key
-from ledgerlens.operators.topn import latest_distinct_keys, top_n
+from ledgerlens.operators.topn import since_latest_minutes, top_n
 
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RECENT = 10
@@ -111,11 +111,9 @@ def recent_transactions(txns: DataFrame, n: int = DEFAULT_RECENT,
     """The ``n`` latest transactions by event time, larger ``txn_id`` first on ties."""
     if deduplicated:
         return top_n(txns.select(*TXN_COLUMNS), n, F.col("ts").desc(), F.col("txn_id").desc())
-    keys = latest_distinct_keys(txns, n, "ts", "txn_id")
-    rows = txns.select(*TXN_COLUMNS).join(F.broadcast(keys), ["ts", "txn_id"], "left_semi")
-    return (one_per_key(rows, "txn_id")
-            .orderBy(F.col("ts").desc(), F.col("txn_id").desc())
-            .select(*TXN_COLUMNS))
+    rows = since_latest_minutes(txns.select(*TXN_COLUMNS), n, "ts")
+    return top_n(one_per_key(rows, "txn_id").select(*TXN_COLUMNS), n,
+                 F.col("ts").desc(), F.col("txn_id").desc())
 
 
 # Relative standard deviation of the distinct-count sketch: 1 %, so a 5 %

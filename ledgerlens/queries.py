@@ -22,6 +22,11 @@ from ledgerlens.streaming import aggregates, windowed
 from ledgerlens.streaming import ingest as stream_ingest
 
 
+def _arriving(tables_dir: str, table: str) -> str:
+    """A stream path that takes in a table stored as one file or as a folder of parts."""
+    return f"{tables_dir}/{table}.parque[t]"
+
+
 # --- sales file -------------------------------------------------------------
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,8 +223,7 @@ def sale_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sale_file_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "sale_file_incremental_ingest", tables_dir)
     return ingest.incremental_sale_file_ingest(
-        spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-        glob=f"{t.SALE_FILE}.parquet")
+        spark, _arriving(tables_dir, t.SALE_FILE), f"{out}/table", f"{out}/checkpoint")
 
 
 def file_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,8 +264,8 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _txn_pipeline(spark: SparkSession, tables_dir: str) -> str:
     out = work_dir(spark, "txn_stream", tables_dir)
-    stream_ingest.run_txn_ingest(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-                                 glob=f"{t.TXN_EVENTS}.parquet")
+    stream_ingest.run_txn_ingest(spark, _arriving(tables_dir, t.TXN_EVENTS), f"{out}/table",
+                                 f"{out}/checkpoint")
     return out
 
 
@@ -286,9 +290,8 @@ def stream_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _window_job(spark: SparkSession, tables_dir: str, name: str, window: str) -> str:
     out = work_dir(spark, name, tables_dir)
-    windowed.run_window_totals(spark, tables_dir, f"{out}/result", f"{out}/checkpoint",
-                               window=window, lateness="1 hour",
-                               glob=f"{t.TXN_EVENTS}.parquet")
+    windowed.run_window_totals(spark, _arriving(tables_dir, t.TXN_EVENTS), f"{out}/result",
+                               f"{out}/checkpoint", window=window, lateness="1 hour")
     return f"{out}/result"
 
 

@@ -20,6 +20,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") ->
        .option("sep", sep)
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
+       .option("escape", '"')
        .option("dateFormat", "yyyy-MM-dd")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .csv(path))
@@ -32,12 +33,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
 
 def read_report(spark: SparkSession, path: str, schema: str | StructType,
                 header: bool = False, sep: str = ",") -> DataFrame:
-    """Read a stored report back from all its part files with a given schema."""
+    """Read a stored report back from all its part files with a given schema.
+
+    Text may hold line breaks, so a part file is read by one task. Empty text
+    comes back as null: the files do not tell the two apart.
+    """
     return (spark.read.schema(_as_struct(schema))
             .option("header", str(header).lower())
             .option("sep", sep)
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("escape", '"')
+            .option("multiLine", "true")
             .option("mode", "PERMISSIVE")
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

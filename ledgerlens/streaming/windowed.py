@@ -128,8 +128,10 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
                        default=None)
         (spark.createDataFrame([(new_base, new_last, last_hour_max)], STATE_SCHEMA)
          .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/state/{part}"))
-        (accepted.where(F.col("ingest_hour") == _ts(new_last))
-         .select("txn_id").write.mode("overwrite")
+        hour_ids = accepted.where(F.col("ingest_hour") == _ts(new_last)).select("txn_id")
+        if last_hour is not None and new_last == last_hour:
+            hour_ids = hour_ids.unionByName(ids_prev)  # the hour goes on: keep all its ids
+        (hour_ids.write.mode("overwrite")
          .parquet(f"{out_dir}/last_hour_ids/{part}"))
 
         # A window closes once no later row can enter it. The next rows may

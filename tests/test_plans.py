@@ -31,10 +31,9 @@ def test_pair_count_needs_no_join(spark, capsys):
     assert "Join" not in text
 
 
-def test_recent_transactions_shuffle_only_candidates(spark, capsys):
+def test_recent_transactions_stay_in_the_jvm(spark, capsys):
     text = plan(q.recent_transactions(spark, f"{data_root()}/sf0.001"), capsys)
-    assert "MapInPandas" in text and "TakeOrderedAndProject" in text
-    assert "BroadcastHashJoin LeftSemi" in text
+    assert "Pandas" not in text and "Python" not in text and "TakeOrderedAndProject" in text
 
 
 def test_joins_that_are_aggregated_pre_aggregate_the_sales(spark, capsys):
