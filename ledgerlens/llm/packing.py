@@ -20,6 +20,7 @@ gives an empty result.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -35,13 +36,15 @@ from ledgerlens.llm.common import stored, utf8
 SLICES = 64
 STEPS = 256  # coarse lengths per sequence
 CACHED_WORDS = 300_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordIds:
     """Token ids of words as little-endian 32-bit numbers, encoded once each.
 
-    The vocabulary's tokens never cross white space, so a text's ids are those
-    of its words one after another.
+    The vocabulary's tokens never cross white space, nor pass from a letter or
+    digit to a punctuation mark, and it ignores case. So a text's ids are those
+    of its lower-case words one after another, and "word" serves "Word," too.
     """
 
     def __init__(self, path: str):
@@ -50,19 +53,44 @@ class WordIds:
         self.encoder = Tokenizer.from_file(path)
         self.encoder.no_truncation()
         self.encoder.no_padding()
+        self.model = self.encoder.model
+        self.special = [t.content.encode() for t in self.encoder.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
+    def has_special(self, text: bytes) -> bool:
+        return any(s in text for s in self.special)
+
     def encode(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            found = self.encoder.encode([w.decode() for w in new], is_pretokenized=True,
+        lower = text.lower()
+        # Lower case first could make a special token, or let a combining mark
+        # (U+0300 to U+033F) join its letter, which the vocabulary would not do.
+        words = (text if b"\xcc" in text or self.has_special(lower) else lower).split()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        if new := set(words).difference(self.known):
+            self.learn(new)
+        return b"".join([self.known[w] for w in words])
+
+    def learn(self, new: set[bytes]) -> None:
+        known, ends = self.known, {}
+        for w in new:
+            stem = w.rstrip(PUNCTUATION)
+            if len(stem) < len(w) and stem[-1:].isalnum() and not self.has_special(w):
+                ends[w] = stem, w[len(stem):]
+        parts = new.difference(ends).union(*ends.values()).difference(known)
+        odd = []
+        for w in parts:
+            if w.isalpha() and w.islower():  # nothing to normalize or to split
+                known[w] = np.array([t.id for t in self.model.tokenize(w.decode())], "<u4").tobytes()
+            else:
+                odd.append(w)
+        if odd:
+            found = self.encoder.encode([w.decode() for w in odd], is_pretokenized=True,
                                         add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(found.word_ids, np.arange(len(new)), "right")).tolist()
-            known.update((w, ids[a:b]) for w, a, b in zip(new, [0, *ends], ends))
-        return b"".join([known[w] for w in words])
+            stops = (4 * np.searchsorted(found.word_ids, np.arange(len(odd)), "right")).tolist()
+            known.update((w, ids[a:b]) for w, a, b in zip(odd, [0, *stops], stops))
+        known.update((w, known[stem] + known[tail]) for w, (stem, tail) in ends.items())
 
 
 @lru_cache(maxsize=2)

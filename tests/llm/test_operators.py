@@ -94,6 +94,17 @@ def test_packing_loses_nothing(docs):
     assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
 
 
+def test_word_ids_are_those_of_the_library():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(1)
+    ids = packing.WordIds(path)
+    parts = ["A", "The", "river", " ", " ", ". ", "\n", ", ", "'S ", "'re", "É", "H\u0331 ", "日本", "12",
+             "?!", "<|endoftext|>", "<|ENDOFTEXT|>", "|> ", "İ", "ΑΣ.", "…,", "x—,", "½. ", "ß"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=8))
+        expected = ids.encoder.encode(text, add_special_tokens=False).ids
+        assert memoryview(ids.encode(text.encode())).cast("I").tolist() == expected, text
+
+
 def test_every_prefix_has_the_library_count():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
