@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import ingest, reports
-from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
+from ledgerlens.jobs import ingest, reports, tables
+from ledgerlens.plans import combined, customers, measurements, sale_docs, sale_file, transactions
 from ledgerlens.session import work_dir
+from ledgerlens.sources.delimited import uploaded_lines
 from ledgerlens.sources.reports import write_delimited
 from ledgerlens.sources import tables as t
 from ledgerlens.streaming import aggregates, windowed
@@ -102,6 +103,18 @@ def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_file.region_spelling_variants(t.sale_file(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_retention(t.sale_file(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.products_bought_together(t.sale_file(spark, tables_dir))
+
+
+def sale_file_lines_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploaded_lines(spark.read.parquet(f"{tables_dir}/sale_uploads.parquet"))
+
+
 # --- document collections ---------------------------------------------------
 
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,6 +270,23 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.report_readback(spark, f"{out}/category_analysis")
 
 
+def unified_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "unified_sales_build", tables_dir)
+    return tables.unified_sales_build(spark, t.sale_file(spark, tables_dir),
+                                      t.sale_docs(spark, tables_dir),
+                                      t.txn_events(spark, tables_dir), out)
+
+
+def customer_docs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "customer_docs_clean", tables_dir)
+    return tables.customer_docs_clean(spark, t.customer_docs(spark, tables_dir), out)
+
+
+def results_collection_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "results_collection_publish", tables_dir)
+    return tables.results_collection_publish(spark, t.sale_docs(spark, tables_dir), out)
+
+
 # --- streaming jobs ---------------------------------------------------------
 # The transaction table is read as a stream of arriving Parquet files with an
 # available-now trigger; each call processes what arrived since the previous

@@ -17,19 +17,20 @@ def _as_struct(schema: str | StructType) -> StructType:
     return schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
 
 
-def read_collection(spark: SparkSession, path: str, schema: str | StructType,
-                    fmt: str = "parquet") -> DataFrame:
+def read_collection(spark: SparkSession, path: str | None, schema: str | StructType,
+                    fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Full scan of a collection with a declared schema.
 
     ``fmt="json"`` reads a JSON Lines export: ``_id`` may be a plain string or
     an extended-JSON object id; other fields are cast to the declared types.
+    ``fmt`` may be any other format of the session, a database connector
+    included, with its ``options``; a format without paths takes None.
     """
     struct = _as_struct(schema)
-    if fmt == "parquet":
-        return spark.read.schema(struct).parquet(path)
+    reader = spark.read.options(**(options or {}))
     if fmt != "json":
-        raise ValueError(f"unsupported collection format: {fmt}")
-    raw = spark.read.option("mode", "PERMISSIVE").json(path)
+        return reader.format(fmt).schema(struct).load(path)
+    raw = reader.option("mode", "PERMISSIVE").json(path)
     cols = []
     for field in struct.fields:
         if field.name not in raw.columns:
@@ -45,12 +46,7 @@ def read_collection(spark: SparkSession, path: str, schema: str | StructType,
     return raw.select(*cols)
 
 
-def write_collection(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Bulk append of documents; documents already stored stay unchanged."""
-    writer = df.write.mode("append")
-    if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "json":
-        writer.json(path)
-    else:
-        raise ValueError(f"unsupported collection format: {fmt}")
+def write_collection(df: DataFrame, path: str | None, fmt: str = "parquet",
+                     options: dict[str, str] | None = None, mode: str = "append") -> None:
+    """Add documents in bulk; those already stored stay unchanged unless ``mode`` is "overwrite"."""
+    df.write.format(fmt).options(**(options or {})).mode(mode).save(path)

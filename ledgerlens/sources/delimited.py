@@ -77,3 +77,20 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     inference over the raw line table).
     """
     return spark.read.csv(path, header=True, inferSchema=True, sep=sep)
+
+
+def uploaded_lines(uploads: DataFrame) -> DataFrame:
+    """The raw line table of uploads given as ``file_name`` and ``content``.
+
+    Lines end at LF, CR LF or CR. Blank lines are counted but give no row; a
+    byte order mark is dropped; empty fields are null, quoted or not.
+    """
+    text = F.regexp_replace(F.col("content").cast("string"), "^\\x{FEFF}", "")
+    lines = uploads.select("file_name", F.posexplode(F.split(text, "\\r\\n|\\n|\\r"))
+                           .alias("at", "line")).where(F.col("line").rlike("\\S"))
+    parsed = F.from_csv("line", ", ".join(f"`{c}` STRING" for c in SALE_FILE_FIELDS), {
+        "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return (lines.select("file_name", (F.col("at") + 1).cast("bigint").alias("line_no"),
+                         parsed.alias("f"))
+            .select("file_name", "line_no",
+                    *(F.nullif(F.col(f"f.{c}"), F.lit("")).alias(c) for c in SALE_FILE_FIELDS)))
