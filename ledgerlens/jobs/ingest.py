@@ -19,7 +19,7 @@ that it did not have before.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +111,7 @@ def incremental_upload_ingest(spark: SparkSession, landing_dir: str, out_dir: st
     reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = text_lines(reader.text(landing_dir))
+    stream = text_lines(reader.text(landing_dir), landing_dir)
     writer = (stream.writeStream
               .foreachBatch(_load_batch(spark, out_dir,
                                         prepare=lambda b: number_lines(b, sep=sep)))
@@ -132,39 +132,11 @@ DOC_COLUMNS = ("_id", "date", "product", "category", "quantity", "price",
                "customer_id", "region", "total_value")
 
 
-MAX_PREFIX = 0xFFFFFFFF
-
-
-def _id_prefix(existing: DataFrame) -> int:
-    """Leading eight hex digits (a seconds counter) for the new ids.
-
-    Normally the current time, or one more than the largest prefix already
-    stored if that is later. If that would not fit in eight hex digits, the
-    smallest prefix no stored id uses. New ids never collide with stored ones.
-    """
-    now = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    prefixes = existing.select(
-        F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint").alias("p"))
-    top = prefixes.agg(F.max("p")).first()[0]
-    candidate = max(now, (top or 0) + 1)
-    if candidate <= MAX_PREFIX:
-        return candidate
-    used = prefixes.where(F.col("p").isNotNull()).distinct()
-    gaps = (used.select((F.col("p") + 1).alias("p"))
-            .unionByName(used.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("p")))
-            .join(used, "p", "left_anti")
-            .where(F.col("p") <= MAX_PREFIX))
-    free = gaps.agg(F.min("p")).first()[0]
-    if free is None:
-        raise RuntimeError("no free id prefix left in the collection")
-    return free
-
-
-def usable_sale_documents(raw: DataFrame, id_prefix: int) -> DataFrame:
+def usable_sale_documents(raw: DataFrame, load: str) -> DataFrame:
     """Clean lines with a date, quantity and price, shaped as sales documents.
 
-    The id is the 8-hex-digit prefix followed by a 16-hex-digit row number that
-    is unique within the run (``monotonically_increasing_id``).
+    The id is ``load``, ten random hex digits that tell parallel loads apart, and
+    fourteen for a row number that is unique within the load.
     """
     sales = typed_sales(raw).where(F.col("date").isNotNull()
                                    & F.col("quantity").isNotNull()
@@ -173,8 +145,7 @@ def usable_sale_documents(raw: DataFrame, id_prefix: int) -> DataFrame:
     price = F.col("price").cast("double")
     exact_total = (F.col("quantity") * F.col("price")).cast("double")
     return sales.select(
-        F.format_string("%08x%016x", F.lit(id_prefix),
-                        F.monotonically_increasing_id()).alias("_id"),
+        F.format_string(f"{load}%014x", F.monotonically_increasing_id()).alias("_id"),
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         "product", "category", quantity.alias("quantity"), price.alias("price"),
         "customer_id", "region",
@@ -184,11 +155,8 @@ def usable_sale_documents(raw: DataFrame, id_prefix: int) -> DataFrame:
 def sale_docs_load(spark: SparkSession, raw: DataFrame, collection_path: str,
                    fmt: str = "parquet") -> DataFrame:
     """Append the usable lines as documents; returns the documents appended."""
-    if path_exists(spark, collection_path):
-        prefix = _id_prefix(read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt))
-    else:   # a new, still empty collection
-        prefix = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    docs = usable_sale_documents(raw, prefix)
+    load = uuid.uuid4().hex[:10]
+    docs = usable_sale_documents(raw, load)
     write_collection(docs, collection_path, fmt)
     appended = read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt)
-    return appended.where(F.substring("_id", 1, 8) == F.lit(f"{prefix:08x}"))
+    return appended.where(F.col("_id").startswith(load))

@@ -9,6 +9,8 @@ the same file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +29,19 @@ def split_fields(line: F.Column, fields=SALE_FILE_FIELDS, sep: str = ",") -> lis
     return [F.col("_fields")[name].alias(name) for name in fields], parsed
 
 
-def text_lines(reader_df: DataFrame) -> DataFrame:
-    """The lines of a text read with the file and split each came from."""
+def text_lines(reader_df: DataFrame, root: str) -> DataFrame:
+    """The lines of a text read with the file and split each came from.
+
+    A file is named by its place below ``root``, the folder read, so that equal
+    base names in different folders stay apart; if ``root`` is a pattern, by its
+    whole path.
+    """
+    root = re.sub("^[A-Za-z0-9]+:(//[^/]*)?", "", root).rstrip("/")
+    path, base = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = F.regexp_replace(F.substring_index(path, f"{root}/", -1), "[^/]+$", "")
     return reader_df.select(F.col("value"),
-                            F.col("_metadata.file_name").alias("file_name"),
+                            F.when(path.endswith(root), base).otherwise(F.concat(folder, base))
+                            .alias("file_name"),
                             F.col("_metadata.file_block_start").alias("split_start"))
 
 
@@ -64,9 +75,9 @@ def read_sale_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     """Read uploaded sales files as the raw line table.
 
     Every physical line is kept (headers and empty lines included) so that
-    line numbers match the file. ``file_name`` is the file's base name.
+    line numbers match the file. ``file_name`` is the file's place below ``path``.
     """
-    return number_lines(text_lines(spark.read.text(path)), sep=sep)
+    return number_lines(text_lines(spark.read.text(path), path), sep=sep)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

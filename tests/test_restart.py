@@ -8,6 +8,8 @@ import pytest
 
 from ledgerlens.jobs import ingest
 from ledgerlens.plans import check_sql as sql
+from ledgerlens.sources import delimited
+from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming import ingest as txn_ingest
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_root
@@ -94,3 +96,26 @@ def test_upload_files_load_once_as_they_arrive(spark, scratch):
                        ("b.csv", 1, "header"), ("b.csv", 2, "bad_quantity"),
                        ("b.csv", 3, "missing_date"), ("b.csv", 4, "header"),
                        ("b.csv", 5, "missing_date")]
+
+
+def test_uploads_of_one_name_in_two_folders(spark, scratch):
+    for folder in ("north", "south"):
+        os.makedirs(f"{scratch}/land/{folder}")
+        with open(f"{scratch}/land/{folder}/a.csv", "w") as f:
+            f.write(f"2024-01-01,{folder},c,1,2.00,k,r\n")
+    for path in (f"{scratch}/land/*", f"file://{scratch}/land/*"):
+        lines = delimited.read_sale_lines(spark, path).collect()
+        assert sorted((r.line_no, r.product) for r in lines) == [(1, "north"), (1, "south")]
+    table = ingest.incremental_upload_ingest(spark, f"{scratch}/land/*", f"{scratch}/out",
+                                             f"{scratch}/ck", max_files_per_batch=1)
+    assert sorted(r.product for r in table.collect()) == ["north", "south"]
+    assert table.select("file_name").distinct().count() == 2
+
+
+def test_document_loads_never_share_ids(spark, scratch):
+    raw = spark.createDataFrame([("f", i, "2024-01-01", "p", "c", "1", "2.00", "k", "r")
+                                 for i in range(9)], SCHEMAS["shop_sale_file"])
+    for _ in range(2):
+        assert ingest.sale_docs_load(spark, raw, f"{scratch}/docs").count() == 9
+    ids = [r._id for r in spark.read.parquet(f"{scratch}/docs").collect()]
+    assert len(set(ids)) == 18 and {len(i) for i in ids} == {24}
