@@ -24,7 +24,9 @@ JOBS = {"sale_file_ingest", "sale_file_incremental_ingest", "file_report_batch",
         "doc_report_batch", "combined_report_batch", "dashboard_refresh",
         "report_readback", "txn_stream_ingest", "stream_product_revenue",
         "stream_kpi_snapshot", "stream_hourly_sales", "stream_late_rows",
-        "stream_daily_summary"}
+        "stream_daily_summary", "stream_high_value_alerts", "sale_upload_incremental_ingest",
+        "report_request_batch", "unified_sales_build", "customer_docs_clean",
+        "results_collection_publish"}
 
 
 def _entry_points() -> dict:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import quarantined_lines, typed_sales
 from ledgerlens.sources.collections import read_collection, write_collection
-from ledgerlens.sources.delimited import number_lines, text_lines
+from ledgerlens.sources.delimited import number_lines, text_lines, uploaded_lines
 from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SALE_DOCS, SCHEMAS, SALE_FILE
 from ledgerlens.streaming.source import start
@@ -120,6 +120,25 @@ def incremental_upload_ingest(spark: SparkSession, landing_dir: str, out_dir: st
     return query if every else read_loaded_sales(spark, out_dir)
 
 
+def incremental_upload_rows_ingest(spark: SparkSession, source_dir: str, out_dir: str,
+                                   checkpoint_dir: str, max_files_per_batch: int | None = None,
+                                   every: str | None = None):
+    """Load uploads that arrive as rows of ``file_name`` and ``content``.
+
+    Like :func:`incremental_upload_ingest`, for a landing table that holds one CSV
+    file per row. A file is known by its whole name; delivered again, it adds nothing.
+    """
+    reader = spark.readStream.schema("file_name STRING, content STRING")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    writer = (reader.parquet(source_dir).writeStream
+              .foreachBatch(_load_batch(spark, out_dir, prepare=lambda b: uploaded_lines(
+                  b.dropDuplicates(["file_name"]))))
+              .option("checkpointLocation", checkpoint_dir))
+    query = start(writer, every)
+    return query if every else read_loaded_sales(spark, out_dir)
+
+
 def read_loaded_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean sales table built by the incremental loads."""
     return spark.read.parquet(f"{out_dir}/sales").drop(BATCH_COL)

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import ingest, reports, tables
-from ledgerlens.plans import combined, customers, measurements, sale_docs, sale_file, transactions
+from ledgerlens.jobs import ingest, reports, requests, tables
+from ledgerlens.plans import (combined, customers, forecast, measurements, sale_docs, sale_file,
+                              transactions)
 from ledgerlens.session import work_dir
 from ledgerlens.sources.delimited import uploaded_lines
 from ledgerlens.sources.reports import write_delimited
 from ledgerlens.sources import tables as t
-from ledgerlens.streaming import aggregates, windowed
+from ledgerlens.streaming import aggregates, alerts, windowed
 from ledgerlens.streaming import ingest as stream_ingest
 
 
@@ -111,6 +112,10 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.products_bought_together(t.sale_file(spark, tables_dir))
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.revenue_forecast(t.sale_file(spark, tables_dir))
+
+
 def sale_file_lines_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploaded_lines(spark.read.parquet(f"{tables_dir}/sale_uploads.parquet"))
 
@@ -239,6 +244,18 @@ def sale_file_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFr
         spark, _arriving(tables_dir, t.SALE_FILE), f"{out}/table", f"{out}/checkpoint")
 
 
+def sale_upload_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "sale_upload_incremental_ingest", tables_dir)
+    return ingest.incremental_upload_rows_ingest(
+        spark, _arriving(tables_dir, "sale_uploads"), f"{out}/table", f"{out}/checkpoint")
+
+
+def report_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "report_request_batch", tables_dir)
+    return requests.report_request_batch(spark, t.sale_file(spark, tables_dir),
+                                         t.txn_events(spark, tables_dir), out)
+
+
 def file_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "file_report_batch", tables_dir)
     return reports.file_report_batch(spark, t.sale_file(spark, tables_dir), out)
@@ -313,9 +330,15 @@ def stream_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _txn_pipeline(spark, tables_dir)
-    aggregates.run_kpi_snapshot(spark, f"{out}/table", f"{out}/kpi_snapshot",
-                                f"{out}/kpi_snapshot_checkpoint")
-    return spark.read.parquet(f"{out}/kpi_snapshot")
+    aggregates.run_kpi_snapshot(spark, f"{out}/table", f"{out}/kpis", f"{out}/kpis_checkpoint")
+    return spark.read.parquet(f"{out}/kpis/snapshot")
+
+
+def stream_high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _txn_pipeline(spark, tables_dir)
+    alerts.run_high_value_alerts(spark, f"{out}/table", t.customer_docs(spark, tables_dir),
+                                 f"{out}/alerts", f"{out}/alerts_checkpoint")
+    return alerts.read_alerts(spark, f"{out}/alerts")
 
 
 def _window_job(spark: SparkSession, tables_dir: str, name: str, window: str) -> str:

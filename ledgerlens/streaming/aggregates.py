@@ -1,22 +1,21 @@
 """Running aggregates over the de-duplicated transaction stream.
 
-Both read the ingested table as a stream and keep Spark's own aggregation
-state in the checkpoint (one row per product, or one row in total), emitting
-the complete result after every micro-batch through ``foreachBatch``, which
-replaces the stored result.
+Both read the ingested table as a stream and replace the stored result after
+every micro-batch. The product ranking keeps Spark's own aggregation state in
+the checkpoint; the KPI row carries its state in stored tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.transactions import APPROX_RSD, txn_revenue
+from ledgerlens.plans.transactions import txn_revenue
 from ledgerlens.streaming.ingest import DAY_COL, ingested_stream
 from ledgerlens.streaming.source import start
 
+SKETCH_BITS = 14  # of the customer sketch: a standard error of 0.8 %
+
 
 def product_revenue_stream(ingested: DataFrame) -> DataFrame:
     """Units and revenue per product over every transaction received."""
@@ -47,38 +46,46 @@ def run_product_revenue(spark: SparkSession, table_dir: str, out_dir: str,
     return start(writer, every)
 
 
-def kpi_totals_stream(ingested: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Running sales, revenue, latest event time and a distinct-customer sketch."""
-    return ingested.agg(
-        F.count("*").alias("total_sales"),
-        F.sum(txn_revenue()).alias("total_revenue"),
-        F.max("ts").alias("as_of"),
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers"))
+KPI_STATE = ("total_sales BIGINT, total_revenue DOUBLE, as_of TIMESTAMP, customers BINARY")
 
 
 def run_kpi_snapshot(spark: SparkSession, table_dir: str, out_dir: str,
                      checkpoint_dir: str, every: str | None = None):
-    """After each batch, store the KPI row; ``realtime_sales`` counts stored
-    transactions in the 24 hours up to the latest event time, reading only the
-    two day partitions that window can touch."""
+    """Keep the KPI row of ``out_dir/snapshot`` current with the ingested table.
+
+    Every figure comes from the transactions of the batches so far, so they belong
+    together while the table keeps growing. Carried from batch to batch are one row
+    of totals, with a sketch of the customers, and the event times of the last 24
+    hours. A replayed batch starts from its predecessor's state and replaces its own.
+    """
     def store(batch: DataFrame, batch_id: int) -> None:
-        as_of_us = batch.select(F.unix_micros("as_of")).first()
-        if as_of_us is None or as_of_us[0] is None:
-            return
-        as_of = F.timestamp_micros(F.lit(as_of_us[0]))
-        as_of_day = dt.datetime.fromtimestamp(as_of_us[0] / 1e6, dt.timezone.utc)
-        first_day = (as_of_day - dt.timedelta(hours=24)).date()
-        recent = (spark.read.parquet(table_dir)
-                  .where(F.col(DAY_COL).between(F.lit(first_day), F.lit(as_of_day.date())))
-                  .where((F.col("ts") > as_of - F.expr("INTERVAL 24 HOURS"))
-                         & (F.col("ts") <= as_of)))
-        realtime = recent.count()
-        (batch.select("total_sales", "total_revenue",
-                      F.lit(realtime).cast("bigint").alias("realtime_sales"),
-                      "unique_customers", "as_of")
-         .write.mode("overwrite").parquet(out_dir))
-
-    writer = (kpi_totals_stream(ingested_stream(spark, table_dir))
-              .writeStream.outputMode("complete").foreachBatch(store)
+        totals_dir, recent_dir = (f"{out_dir}/{part}/batch=" for part in ("totals", "recent"))
+        rows = batch.select("ts", "customer_id", txn_revenue().alias("rev")).persist()
+        totals = rows.agg(
+            F.count("*").alias("total_sales"), F.sum("rev").alias("total_revenue"),
+            F.max("ts").alias("as_of"),
+            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+        times = rows.select("ts")
+        if batch_id > 0:
+            earlier = spark.read.schema(KPI_STATE).parquet(f"{totals_dir}{batch_id - 1}")
+            totals = totals.unionByName(earlier).agg(
+                F.sum("total_sales").alias("total_sales"),
+                F.sum("total_revenue").alias("total_revenue"), F.max("as_of").alias("as_of"),
+                F.hll_union_agg("customers").alias("customers"))
+            times = times.unionByName(
+                spark.read.schema("ts TIMESTAMP").parquet(f"{recent_dir}{batch_id - 1}"))
+        totals.write.mode("overwrite").parquet(f"{totals_dir}{batch_id}")
+        totals = spark.read.schema(KPI_STATE).parquet(f"{totals_dir}{batch_id}")
+        day_before = totals.select(F.col("as_of") - F.expr("INTERVAL 24 HOURS")).scalar()
+        (times.where(F.col("ts") > day_before)
+         .write.mode("overwrite").parquet(f"{recent_dir}{batch_id}"))
+        rows.unpersist()
+        recent = spark.read.schema("ts TIMESTAMP").parquet(f"{recent_dir}{batch_id}")
+        (totals.select("total_sales", "total_revenue",
+                       F.lit(recent.count()).cast("bigint").alias("realtime_sales"),
+                       F.hll_sketch_estimate("customers").alias("unique_customers"), "as_of")
+         .write.mode("overwrite").parquet(f"{out_dir}/snapshot"))
+
+    writer = (ingested_stream(spark, table_dir).writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint_dir))
     return start(writer, every)
