@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_lines
+from ledgerlens.operators.copies import one_per_key
 from ledgerlens.plans import combined, sale_docs, sale_file, transactions
 from ledgerlens.sources.reports import read_report, write_csv, write_delimited
 
@@ -126,15 +127,17 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, txns: DataFrame,
 
     The sales datasets each scan the sales file for the few columns they
     need, which is cheaper than caching every column of it. The transaction
-    datasets share one de-duplicated table: pass the table built by the
+    totals share one de-duplicated table: pass the table built by the
     streaming ingest with ``txns_deduplicated=True``, otherwise the raw
-    stream is de-duplicated once and kept persisted while they are written.
+    stream is de-duplicated once, in the columns they need, and kept persisted
+    while they are written.
     Each dataset replaces its previous version; the same inputs and
     ``as_of`` give the same stored datasets, so the job can run on a refresh
     interval.
     """
     unique_txns = txns if txns_deduplicated else (
-        transactions.txn_dedup(txns).persist(StorageLevel.MEMORY_AND_DISK))
+        one_per_key(txns.select("txn_id", "ts", "customer_id", "quantity", "price"), "txn_id")
+        .persist(StorageLevel.MEMORY_AND_DISK))
     datasets = (
         ("kpi_snapshot", lambda: transactions.kpi_snapshot(unique_txns, as_of,
                                                            deduplicated=True)),
@@ -143,7 +146,7 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, txns: DataFrame,
         ("region_share", lambda: sale_file.region_share(raw)),
         ("hourly_sales", lambda: transactions.hourly_sales(unique_txns, deduplicated=True)),
         ("recent_transactions", lambda: transactions.recent_transactions(
-            unique_txns, 10, deduplicated=True)),
+            txns, 10, deduplicated=txns_deduplicated)),
     )
     try:
         for name, build in datasets:
