@@ -38,7 +38,21 @@ def test_exact_copies(docs):
     assert [rows[i].keep_id for i in range(5)] == [2, 2, 2, 4, 4]
     assert rows[0].group_size == 3 and rows[4].kept and not rows[3].kept
     kept = exact_dedup.drop_copies(docs)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+    texts = [r.text or "" for r in docs.collect()]
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(set(texts))
+
+
+@pytest.mark.parametrize("support", [0.001, 1.0])
+def test_copies_are_dropped_by_row(spark, support):
+    rows = [(1, "x"), (2, "x"), (1, "only here"), (None, "x"), (None, "y"), (None, "y"), (None, "z"),
+            (3, "z"), (4, "v"), (4, "v")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    stay = {(2, "x"), (1, "only here"), (None, "y"), (3, "z"), (4, "v")}
+    found = [tuple(r) for r in exact_dedup.drop_copies(docs, support=support).collect()]
+    assert len(found) == len(stay) and set(found) == stay
+    groups = exact_dedup.copy_groups(docs, support=support).where("kept").collect()
+    assert len(groups) == len({r.text_sha256 for r in groups}) == len(stay)
 
 
 def test_near_links_equal_brute_force(spark):
