@@ -16,7 +16,9 @@ Equal fingerprints are one node of the link graph, so copies never form pairs.
 
 Defined results: a null text counts as empty; documents without a word have
 fingerprint zero and link like any other; a null id counts for its group but
-names none, unless the group has no other. An empty table gives an empty result.
+names none, unless the group has no other. Exactly one row of each group stays
+when near copies are dropped, one with the smallest id; which of the rows
+repeated under that id is not defined. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -101,26 +103,41 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
         & (any_bit.bitwiseAND(gaps) == gaps)).select(a.alias("a"), b.alias("b"))
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """Per fingerprint of ``prints`` (id, row, fp): its group's ``component_id`` and ``keep_row``."""
+    nodes = stored(prints.groupBy("fp").agg(
+        F.min("id").alias("first"),
+        F.coalesce(F.min_by("row", "id"), F.min("row")).alias("first_row")), "distinct-fingerprints")
+    roots = components(near_links(nodes, distance))
+    rooted = nodes.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", "first_row", F.coalesce("root", "fp").alias("root"))
+    named = rooted.groupBy("root").agg(
+        F.min("first").alias("component_id"),
+        F.coalesce(F.min_by("first_row", "first"), F.min("first_row")).alias("keep_row"))
+    return stored(rooted.join(named, "root").select("fp", "component_id", "keep_row"), "components")
+
+
 def near_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``fp`` and ``component_id``, the smallest id it reaches."""
     prints = stored(docs.select(F.col(f"`{id_col}`").alias("id"),
+                                F.monotonically_increasing_id().alias("row"),
                                 fingerprints(F.col(f"`{text_col}`"), shingle).alias("fp")),
                     "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = components(near_links(nodes, distance))
-    rooted = nodes.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    named = stored(rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")),
-                               "root").select("fp", "component_id"), "components")
-    return prints.join(named, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    return prints.join(_groups(prints, distance), "fp").select(
+        F.col("id").alias(id_col), "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, columns unchanged."""
-    lost = fresh(docs, "_lost_id")
-    losers = stored(near_groups(docs, shingle, distance, id_col, text_col)
-                    .where(F.col(id_col) != F.col("component_id"))
-                    .select(F.col(id_col).alias(lost)).distinct(), "near-copies")
-    return docs.join(losers, F.col(f"`{id_col}`") == F.col(lost), "left_anti")
+    """``docs`` with one document of each group, that of the smallest id, columns unchanged."""
+    fp, row, lost = (fresh(docs, c) for c in ("_fp", "_row", "_lost_row"))
+    # Stored, since a row has to keep its number from the search to the removal.
+    numbered = stored(docs.withColumns({fp: fingerprints(F.col(f"`{text_col}`"), shingle),
+                                        row: F.monotonically_increasing_id()}), "numbered-documents")
+    prints = numbered.select(F.col(f"`{id_col}`").alias("id"), F.col(row).alias("row"),
+                             F.col(fp).alias("fp"))
+    losers = stored(prints.join(_groups(prints, distance), "fp").where("row != keep_row")
+                    .select(F.col("row").alias(lost)), "near-copies")
+    return numbered.join(losers, F.col(row) == F.col(lost), "left_anti").select(
+        *(F.col(f"`{c}`") for c in docs.columns))

@@ -55,6 +55,15 @@ def test_copies_are_dropped_by_row(spark, support):
     assert len(groups) == len({r.text_sha256 for r in groups}) == len(stay)
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    one, two, three = (prose(i, 400) for i in (31, 32, 33))
+    rows = [(5, one), (7, one.upper()), (7, two), (None, one), (None, three), (None, three.upper()),
+            (5, one)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [tuple(r) for r in simhash.drop_near_copies(docs).collect()]
+    assert len(found) == 3 and {(i, t.lower()) for i, t in found} == {(5, one), (7, two), (None, three)}
+
+
 def test_near_links_equal_brute_force(spark):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) - (1 << 63) for _ in range(40)] + [0]
