@@ -1,15 +1,17 @@
 """Quality rules with host-level verdicts.
 
-Each document is measured against simple text rules. How often the documents
-of a host fail them is summed per host and shrunk towards the rate of all
-hosts with a beta prior, whose strength is fitted to how much the hosts differ
-(method of moments); a host with three documents is thus not judged by those
-three alone. The verdict goes back to the documents: a host that hardly ever
-fails is trusted, and its documents may fail one rule; elsewhere a document
-that fails a rule is rejected. A document that fails none stays on any host.
+Each document is measured against simple text rules. Two of them are absolute:
+too short and repetitive texts are rejected on any host. How often the other
+documents of a host fail one of the remaining rules is shrunk towards the rate
+of all hosts with a beta prior, whose strength is fitted to how much the hosts
+differ (method of moments); a host with three documents is thus not judged by
+those three alone. The host decides about its borderline documents, which fail
+one rule: they stay if the host is clearly better than all hosts together, and
+are rejected elsewhere. A document that fails none stays on any host.
 
 Defined results: a null text counts as empty, which fails the length rule.
-Documents without a host share one verdict. Rows that repeat are judged alike.
+Documents without a host share one verdict. A host
+all of whose documents fail the absolute rules has the rate of all hosts. Rows that repeat are judged alike.
 An empty table gives an empty result.
 """
 
@@ -78,16 +80,19 @@ def rules(m: str) -> dict[str, F.Column]:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Per host of ``judged`` (host, failed): documents, failures and the shrunk failure rate."""
-    hosts = judged.groupBy("host").agg(F.count(F.lit(1)).alias("documents"),
-                                       F.sum(F.col("failed").cast("long")).alias("failures"))
+    """Per host of ``judged`` (host, failed): documents, failures, the shrunk failure rate
+    and the rate of all hosts. Rows whose ``failed`` is null do not count.
+    """
+    hosts = judged.groupBy("host").agg(F.count("failed").alias("documents"),
+                                       F.count_if("failed").alias("failures"))
     hosts = stored(hosts, "hosts")
     # Beta prior by the method of moments over hosts: mean m, and strength s from
     # how far the variance of the rates exceeds what chance alone would give.
-    rate = F.col("failures") / F.col("documents")
+    some = F.nullif(F.col("documents"), F.lit(0))
+    rate = F.col("failures") / some
     moments = hosts.agg(F.sum("failures").alias("f"), F.sum("documents").alias("n"),
-                        F.var_pop(rate).alias("v"), F.avg(1 / F.col("documents")).alias("chance"))
-    mean = F.col("f") / F.col("n")
+                        F.var_pop(rate).alias("v"), F.avg(1 / some).alias("chance"))
+    mean = F.col("f") / F.nullif(F.col("n"), F.lit(0))
     noise = mean * (1 - mean)
     spread = F.greatest(F.col("v") - noise * F.col("chance"), noise / 1000)
     prior = moments.select(mean.alias("m"), F.when(noise > 0, F.greatest(
@@ -95,15 +100,16 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.join(F.broadcast(prior)).select(  # one row
         "host", "documents", "failures",
         ((F.col("failures") + F.col("m") * F.col("s"))
-         / (F.col("documents") + F.col("s"))).alias("failure_rate"))
+         / (F.col("documents") + F.col("s"))).alias("failure_rate"), F.col("m").alias("overall_rate"))
 
 
 def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-          trusted_below: float = 0.02) -> DataFrame:
+          trusted_below: float = 0.95) -> DataFrame:
     """``docs`` plus a struct column ``quality``.
 
     It holds the measures, ``base_failed`` (one of the absolute rules), the
     number of other ``failures``, the host's ``host_failure_rate`` and ``kept``.
+    A host is trusted if its rate is below ``trusted_below`` times that of all hosts.
     """
     m = fresh(docs, "_measures")
     kind = T.StructType([T.StructField(c, T.LongType()) for c in MEASURES])
@@ -114,9 +120,9 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                   if k not in ("too_short", "repetitive")), F.lit(0))
     host = F.col(f"`{host_col}`")
     hosts = stored(host_rates(measured.select(host.alias("host"),
-                                              (base | (others > 0)).alias("failed"))),
+                                              F.when(~base, others > 0).alias("failed"))),
                    "host-verdicts")
-    allowed = F.when(F.col("h.failure_rate") < trusted_below, 1).otherwise(0)
+    allowed = F.when(F.col("h.failure_rate") < trusted_below * F.col("h.overall_rate"), 1).otherwise(0)
     return measured.alias("d").join(
         hosts.alias("h"), F.col(f"d.`{host_col}`").eqNullSafe(F.col("h.host")), "left").select(
         *(F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "quality"),

@@ -101,6 +101,18 @@ def test_rule_measures():
     assert host_rules.repeated_words(b"a b".split()) == 0
 
 
+def test_hosts_decide_borderline_documents(spark):
+    clean, borderline = " ".join(f"word{i}" for i in range(60)), " ".join(f"word{i}#" for i in range(60))
+    rows = ([("good", clean)] * 200 + [("good", borderline)] * 2 + [("good", "short")] * 300
+            + [("bad", clean)] * 100 + [("bad", borderline)] * 100 + [("new", clean), ("new", borderline)]
+            + [("empty", None)])
+    judged = host_rules.judge(spark.createDataFrame(rows, "source string, text string"))
+    kept = {(r.source, r.text): r.kept for r in judged.select("source", "text", "quality.kept").collect()}
+    assert kept == {("good", clean): True, ("good", borderline): True, ("good", "short"): False,
+                    ("bad", clean): True, ("bad", borderline): False, ("new", clean): True,
+                    ("new", borderline): False, ("empty", None): False}
+
+
 def test_packing_loses_nothing(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=256).collect()
