@@ -204,6 +204,24 @@ def test_licenses_are_inherited(spark):
                      "r/a/d.py": "Apache-2.0", None: None}
 
 
+def test_licenses_in_usual_forms(spark):
+    texts = {name: texts[-1] for name, texts in licenses.templates().items()}
+    cases = [
+        ("MIT", "# SPDX-License-Identifier: MIT"), ("MIT", "MIT License"),
+        ("BSD-3-Clause", "BSD 3-Clause License"),
+        ("MIT", "A small tool for tables and lists. It is released under the MIT license. Have fun."),
+        ("MIT", "Copyright (c) 2020 A. Person\n\n" + texts["MIT"]), ("BSD-3-Clause", texts["BSD-3-Clause"]),
+        ("GPL-3.0", texts["GPL-3.0"]), ("Apache-2.0", texts["Apache-2.0"]),
+        ("GPL-3.0", """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""),
+        (None, "The terms of the house are light."), (None, prose(3, 2000))]
+    files = spark.createDataFrame([(str(i), t) for i, (_, t) in enumerate(cases)], "path string, text string")
+    found = {int(r.path): r.license.name for r in licenses.scan(files).collect()}
+    assert [found[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_tables(spark, docs, name, stage):
     assert stage(spark, docs, "").count() > 0
