@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Members:
+    """A set of 64-bit hashes as a bit table of at most 16 MB, for use inside tasks.
+
+    A lookup never misses a member, but finds some others too: few of them, unless
+    the set has tens of millions of members.
+    """
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has one column ``key`` and is read twice."""
+        self.bits = min(1 << 27, 1 << (16 * keys.count() + 64).bit_length())
+        places = F.array(*(k.bitwiseAND(F.lit(self.bits - 1))
+                           for k in (F.col("key"), F.shiftrightunsigned("key", 32))))
+        table = keys.select(F.explode(places).alias("p")).groupBy(F.shiftright("p", 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("bits")).toArrow()
+        self.table = np.zeros(self.bits >> 6, np.int64)
+        self.table[table["at"].to_numpy()] = table["bits"].to_numpy()
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Which of these 64-bit integers are in the set."""
+        found = True
+        for place in (keys, keys.view(np.uint64) >> np.uint64(32)):
+            place = place.astype(np.int64) & (self.bits - 1)
+            found = found & ((self.table[place >> 6] >> (place & 63)) & 1).astype(bool)
+        return found
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

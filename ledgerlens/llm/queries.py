@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (exact_dedup, host_rules, language_model, mixing, packing,
-                            prefix_tokens, quality_model, simhash, warc)
+from ledgerlens.llm import (collocations, exact_dedup, host_rules, language_model, mixing, packing,
+                            prefix_tokens, quality_model, repeats, simhash, spelling, warc)
 from ledgerlens.llm.common import documents, fold, shared_path
 
 
@@ -87,3 +87,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         warc.page_id("record_id").alias("page_id"), "payload_bytes",
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         warc.page_id("refers_to").alias("refers_to"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, each with its more frequent spelling, if it has one."""
+    words = spelling.count_words(documents(spark, tables_dir))
+    return spelling.spelling_forms(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages of 400 bytes that occur elsewhere."""
+    cleaned = repeats.remove_repeats(documents(spark, tables_dir), length=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
