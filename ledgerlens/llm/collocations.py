@@ -41,7 +41,7 @@ from ledgerlens.llm.common import Members, stored, utf8
 ENDS = b".,;:!?\n\x0b\x0c\r"
 CUT = b"\xff"  # never part of UTF-8
 TO_CUT = bytes.maketrans(ENDS, CUT * len(ENDS))
-BLOCK = 1 << 24  # bytes of text counted together
+BLOCK = 1 << 22  # bytes of text counted together
 
 
 def number_words(text: bytes) -> tuple[pa.Array, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +74,11 @@ def replace_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
                      *(v.alias(k) for k, v in columns.items()))
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as UTF-8, null as empty."""
-    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string column as UTF-8, null as empty; few are held at a time."""
+    for i in range(0, len(texts), 64):
+        for text in texts.slice(i, 64).cast(pa.binary()).to_pylist():
+            yield text or b""
 
 
 def fold(id_col: Column, parts: int) -> Column:

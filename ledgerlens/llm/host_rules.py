@@ -87,25 +87,30 @@ def host_rates(judged: DataFrame) -> DataFrame:
                                        F.count_if("failed").alias("failures"))
     hosts = stored(hosts, "hosts")
     # Beta prior by the method of moments over hosts: mean m, and strength s from
-    # how far the variance of the rates exceeds what chance alone would give.
+    # how far the variance of the rates exceeds what chance alone would give. If a
+    # chi-square test finds no more than chance, all hosts have the common rate.
     some = F.nullif(F.col("documents"), F.lit(0))
     rate = F.col("failures") / some
     moments = hosts.agg(F.sum("failures").alias("f"), F.sum("documents").alias("n"),
-                        F.var_pop(rate).alias("v"), F.avg(1 / some).alias("chance"))
+                        F.var_pop(rate).alias("v"), F.avg(1 / some).alias("chance"),
+                        F.sum(F.col("failures") * rate).alias("squares"), (F.count(some) - 1).alias("free"))
     mean = F.col("f") / F.nullif(F.col("n"), F.lit(0))
     noise = mean * (1 - mean)
-    spread = F.greatest(F.col("v") - noise * F.col("chance"), noise / 1000)
-    prior = moments.select(mean.alias("m"), F.when(noise > 0, F.greatest(
-        noise / spread - 1, F.lit(1.0))).otherwise(F.lit(1.0)).alias("s"))
+    spread = F.col("v") - noise * F.col("chance")
+    differ = (F.col("squares") - F.col("f") * mean
+              > noise * (F.col("free") + 3 * F.sqrt(2 * F.col("free")))) & (spread > 0)
+    prior = moments.select(mean.alias("m"), F.when(differ, F.greatest(
+        noise / spread - 1, F.lit(1.0))).alias("s"))
     return hosts.join(F.broadcast(prior)).select(  # one row
         "host", "documents", "failures",
-        ((F.col("failures") + F.col("m") * F.col("s"))
-         / (F.col("documents") + F.col("s"))).alias("failure_rate"), F.col("m").alias("overall_rate"))
+        F.coalesce((F.col("failures") + F.col("m") * F.col("s"))
+                   / (F.col("documents") + F.col("s")), "m").alias("failure_rate"),
+        F.col("m").alias("overall_rate"))
 
 
 def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-          trusted_below: float = 0.95) -> DataFrame:
-    """``docs`` plus a struct column ``quality``.
+          trusted_below: float = 0.95, result: str = "quality") -> DataFrame:
+    """``docs`` plus a struct column, named by ``result``.
 
     It holds the measures, ``base_failed`` (one of the absolute rules), the
     number of other ``failures``, the host's ``host_failure_rate`` and ``kept``.
@@ -125,13 +130,14 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
     allowed = F.when(F.col("h.failure_rate") < trusted_below * F.col("h.overall_rate"), 1).otherwise(0)
     return measured.alias("d").join(
         hosts.alias("h"), F.col(f"d.`{host_col}`").eqNullSafe(F.col("h.host")), "left").select(
-        *(F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "quality"),
+        *(F.col(f"d.`{c}`") for c in docs.columns if c.lower() != result.lower()),
         F.struct(F.col(f"{m}.*"), base.alias("base_failed"), others.alias("failures"),
                  F.col("h.failure_rate").alias("host_failure_rate"),
-                 (~base & (others <= allowed)).alias("kept")).alias("quality"))
+                 (~base & (others <= allowed)).alias("kept")).alias(result))
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without those the rules reject, columns unchanged."""
-    return judge(docs, **options).where("quality.kept").select(
+    result = fresh(docs, "_quality")
+    return judge(docs, result=result, **options).where(F.col(result).kept).select(
         *(F.col(f"`{c}`") for c in docs.columns))

@@ -137,7 +137,7 @@ class Notices:
                 cosine = float(dots[at] / np.sqrt(counts ** 2 @ self.squares))
                 if cosine >= least and cosine > best[1] + 1e-9:
                     best = name, cosine
-                bound[max(0, at - n // 8):at + n // 8 + 1] = 0
+                bound[at] = 0
         if best[0] is None:
             joined = b" " + b" ".join(words) + b" "
             for name, title in TITLES.items():

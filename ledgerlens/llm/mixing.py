@@ -66,8 +66,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float,
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
                 max_epochs: int = 2, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", quality: Column | None = None,
-                seed: int = 17) -> DataFrame:
-    """``docs`` plus a struct column ``mix``: size, source_size, target, copies.
+                seed: int = 17, result: str = "mix") -> DataFrame:
+    """``docs`` plus a struct column, named by ``result``: size, source_size, target, copies.
 
     ``copies`` is how often the mix takes the document. ``quality`` is a
     positive weight per document, by default :func:`symbol_quality`.
@@ -122,16 +122,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                     & F.coalesce(mine <= F.col("m.last"), F.lit(False)))))
     return keyed.alias("d").join(
         found.alias("m"), F.col(f"d.`{source_col}`").eqNullSafe(F.col("m.source")), "left").select(
-        *(F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "mix"),
+        *(F.col(f"d.`{c}`") for c in docs.columns if c.lower() != result.lower()),
         F.struct(F.col(f"{drawn}.size").alias("size"), F.col("m.source_size").alias("source_size"),
                  F.col("m.target").alias("target"),
                  (F.col("m.epochs") + F.coalesce(within, F.lit(False)).cast("int"))
-                 .cast("int").alias("copies")).alias("mix"))
+                 .cast("int").alias("copies")).alias(result))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
-    mixed, mix = mix_sources(docs, **options), F.col("mix.copies")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "mix"]
-    return mixed.where(mix > 0).select(
-        *kept, F.explode(F.sequence(F.lit(1), mix)).alias(fresh(docs, "_copy"))).select(*kept)
+    result = fresh(docs, "_mix")
+    mixed, copies = mix_sources(docs, result=result, **options), F.col(f"{result}.copies")
+    kept = [F.col(f"`{c}`") for c in docs.columns]
+    return mixed.where(copies > 0).select(
+        *kept, F.explode(F.sequence(F.lit(1), copies)).alias(fresh(docs, "_copy"))).select(*kept)

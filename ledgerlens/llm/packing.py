@@ -35,7 +35,7 @@ from ledgerlens.llm.common import stored, utf8
 
 SLICES = 64
 STEPS = 256  # coarse lengths per sequence
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 PUNCTUATION = string.punctuation.encode()
 
 

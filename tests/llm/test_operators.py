@@ -226,3 +226,50 @@ def test_licenses_in_usual_forms(spark):
 def test_stages_take_odd_and_empty_tables(spark, docs, name, stage):
     assert stage(spark, docs, "").count() > 0
     assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_the_closest_passage_is_found():
+    import numpy as np
+    rng, notices = random.Random(8), {k: v for k, v in licenses.NOTICES.items() if k != "CC-BY-4.0"}
+    known = licenses.Notices(notices, 100, {b"the": 90, b"license": 40, b"under": 30, b"of": 80})
+    vocabulary = [w.decode() for w in known.word]
+    found = 0
+    for _ in range(150):
+        words = rng.choices(vocabulary, k=rng.randint(0, 25))
+        for text in rng.sample([t for v in notices.values() for t in v], 2):
+            words += [w for w in text.split() if rng.random() < 0.85] + rng.choices(vocabulary, k=rng.randint(0, 9))
+        ids = [known.word.get(w, len(known.word)) for w in licenses.WORDS.findall(" ".join(words).lower().encode())]
+        best = 0.0
+        for _, length, weights in known.templates:
+            for at in range(max(1, len(ids) - length + 1)):
+                counts = np.bincount(ids[at:at + length], minlength=len(known.squares))
+                best = max(best, float(counts @ weights / np.sqrt(counts ** 2 @ known.squares)))
+        cosine = known.closest(" ".join(words).encode(), 0.7)[1]
+        assert math.isclose(cosine, best if best >= 0.7 else 0.0, abs_tol=1e-6)
+        found += cosine > 0
+    assert found > 50
+
+
+def test_hosts_that_differ_by_chance_excuse_nothing(spark):
+    clean, borderline = " ".join(f"word{i}" for i in range(60)), " ".join(f"word{i}#" for i in range(60))
+    rng = random.Random(2)
+    rows = [(f"h{rng.randrange(12)}", borderline if rng.random() < 0.2 else clean) for _ in range(3000)]
+    judged = host_rules.judge(spark.createDataFrame(rows, "source string, text string"))
+    assert judged.where("quality.kept and quality.failures > 0").count() == 0
+
+
+def test_stages_keep_columns_named_like_their_results(docs):
+    own = docs.withColumn("quality", F.lit(7)).withColumn("mix", F.lit("mine"))
+    for kept in (host_rules.keep_good(own), mixing.take_mix(own)):
+        assert kept.columns == own.columns
+        assert {(r.quality, r.mix) for r in kept.collect()} == {(7, "mine")}
+
+
+def test_operators_take_empty_tables(spark, docs, scratch):
+    none = docs.limit(0)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert none.select(prefix_tokens.prefix_tokens(F.col("text"), path, budget=5)).count() == 0
+    assert licenses.scan(none.select(F.col("source").alias("path"), "text")).count() == 0
+    warc.write_pages(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+    assert language_model.score_documents(none, F.col("doc_id") > 3).count() == 0
