@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import line_total
-from ledgerlens.functions.parse import (
-    PRICE_TEXT,
-    iso_date,
-    strict_int,
-    strict_price,
-)
+from ledgerlens.functions.parse import iso_date, strict_int, strict_price
 
 HEADER_DATE_TEXT = "date"   # a header line carries the column name in its date field
 
@@ -77,7 +72,7 @@ def quarantine_reason() -> Column:
              .when(d.isNull(), F.lit("missing_date"))
              .when(iso_date(d).isNull(), F.lit("bad_date"))
              .when(q.isNotNull() & strict_int(q).isNull(), F.lit("bad_quantity"))
-             .when(p.isNotNull() & ~p.rlike(PRICE_TEXT), F.lit("bad_price")))
+             .when(p.isNotNull() & strict_price(p).isNull(), F.lit("bad_price")))
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:

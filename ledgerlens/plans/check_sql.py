@@ -106,8 +106,8 @@ SELECT * FROM (
            OR TRY_CAST(date AS DATE) IS NULL THEN 'bad_date'
       WHEN quantity IS NOT NULL AND (NOT regexp_full_match(quantity, '-?[0-9]+')
            OR TRY_CAST(quantity AS INTEGER) IS NULL) THEN 'bad_quantity'
-      WHEN price IS NOT NULL
-           AND NOT regexp_full_match(price, '[0-9]+(\.[0-9]{1,2})?') THEN 'bad_price'
+      WHEN price IS NOT NULL AND (NOT regexp_full_match(price, '[0-9]+(\.[0-9]{1,2})?')
+           OR TRY_CAST(price AS DECIMAL(18,2)) IS NULL) THEN 'bad_price'
     END AS reason,
     date, quantity, price
   FROM shop_sale_file) WHERE reason IS NOT NULL"""

@@ -17,13 +17,25 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.tables import SALE_FILE_FIELDS
 
 
+MOST_FIELDS = 20_000  # what Spark's CSV parser takes by default, a little less
+
+
+def first_fields(line: F.Column, count: int, sep: str = ",") -> F.Column:
+    """``line``, cut after ``count`` fields if it has more than the CSV parser takes."""
+    comma = re.escape(sep)
+    field = f'(?:"[^"]*+(?:""[^"]*+)*+"|[^{comma}]*+)'
+    seps = F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))
+    return F.when(seps >= MOST_FIELDS * len(sep),
+                  F.regexp_extract(line, f"^{field}(?:{comma}{field}){{0,{count - 1}}}", 0)).otherwise(line)
+
+
 def split_fields(line: F.Column, fields=SALE_FILE_FIELDS, sep: str = ",") -> list:
     """The positional fields of one delimited line, parsed by Spark's CSV
     parser: quoted fields may hold the separator, surrounding spaces are
     kept, empty fields are null, missing trailing fields are null and extra
     fields are ignored."""
     schema = ", ".join(f"`{name}` STRING" for name in fields)
-    parsed = F.from_csv(line, schema, {"sep": sep, "mode": "PERMISSIVE",
+    parsed = F.from_csv(first_fields(line, len(fields), sep), schema, {"sep": sep, "mode": "PERMISSIVE",
                                        "ignoreLeadingWhiteSpace": "false",
                                        "ignoreTrailingWhiteSpace": "false"})
     return [F.col("_fields")[name].alias(name) for name in fields], parsed
@@ -99,7 +111,7 @@ def uploaded_lines(uploads: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("content").cast("string"), "^\\x{FEFF}", "")
     lines = uploads.select("file_name", F.posexplode(F.split(text, "\\r\\n|\\n|\\r"))
                            .alias("at", "line")).where(F.col("line").rlike("\\S"))
-    parsed = F.from_csv("line", ", ".join(f"`{c}` STRING" for c in SALE_FILE_FIELDS), {
+    parsed = F.from_csv(first_fields(F.col("line"), len(SALE_FILE_FIELDS)), ", ".join(f"`{c}` STRING" for c in SALE_FILE_FIELDS), {
         "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     return (lines.select("file_name", (F.col("at") + 1).cast("bigint").alias("line_no"),
                          parsed.alias("f"))

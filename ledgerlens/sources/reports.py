@@ -35,8 +35,8 @@ def read_report(spark: SparkSession, path: str, schema: str | StructType,
                 header: bool = False, sep: str = ",") -> DataFrame:
     """Read a stored report back from all its part files with a given schema.
 
-    Text may hold line breaks, so a part file is read by one task. Empty text
-    comes back as null: the files do not tell the two apart.
+    Text may hold line breaks, so a part file is read by one task. A field
+    without any text is null, a quoted one without text is empty.
     """
     return (spark.read.schema(_as_struct(schema))
             .option("header", str(header).lower())
@@ -46,6 +46,7 @@ def read_report(spark: SparkSession, path: str, schema: str | StructType,
             .option("escape", '"')
             .option("multiLine", "true")
             .option("mode", "PERMISSIVE")
+            .option("nullValue", "\0")  # stands for a missing field inside the parser
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(path))
