@@ -18,4 +18,4 @@ Layout:
 * ``queries``   - one entry point per report taking ``(spark, tables_dir)``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -7,8 +7,7 @@ quarantine with the result of one pass over all lines.
 It is a Structured Streaming query over the folder of raw line files, run
 with an available-now trigger each time the job is started, so Spark's
 checkpoint records which input files were read. Inside each micro-batch the
-lines (by ``file_name`` and ``line_no``) already recorded in the log of loaded
-lines are skipped, and everything the batch writes goes to folders named after
+lines already covered by the log of loaded ranges (``jobs.loaded``) are skipped, and everything the batch writes goes to folders named after
 the batch id and is overwritten on replay: a run stopped at any point is
 replayed from the checkpoint without losing or repeating a line.
 
@@ -24,10 +23,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.jobs.loaded import (BATCH_COL, FILES, RANGES, line_ranges, not_in_ranges,
+                                    read_log)
 from ledgerlens.operators.cleaning import quarantined_lines, typed_sales
 from ledgerlens.sources.collections import read_collection, write_collection
 from ledgerlens.sources.delimited import number_lines, text_lines, uploaded_lines
-from ledgerlens.sources.paths import path_exists
 from ledgerlens.sources.tables import SALE_DOCS, SCHEMAS, SALE_FILE
 from ledgerlens.streaming.source import start
 
@@ -39,34 +39,38 @@ def sale_file_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     return spark.read.parquet(f"{out_dir}/sales")
 
 
-BATCH_COL = "load_batch"
+def _load_batch(spark: SparkSession, out_dir: str, prepare=None, whole_files: bool = False):
+    """The function that stores one micro-batch.
 
-
-def _load_batch(spark: SparkSession, out_dir: str, prepare=None):
-    sales_dir = f"{out_dir}/sales"
-    quarantine_dir = f"{out_dir}/quarantine"
-    lines_dir = f"{out_dir}/loaded_lines"
+    ``prepare`` turns the batch into raw lines. With ``whole_files`` a batch has
+    all of a file in it, and a file is loaded once, whatever it holds the next time.
+    """
+    log_dir = f"{out_dir}/loaded_files" if whole_files else f"{out_dir}/loaded_ranges"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if prepare is not None:
+        if prepare is not None and not whole_files:
             batch = prepare(batch)
-        # Read by three writes below; keep it rather than re-read the files.
+        # Read by several writes below; keep it rather than re-read the files.
         batch = batch.persist()
-        lines = batch
-        if path_exists(spark, lines_dir):
-            loaded = (spark.read.schema(f"file_name STRING, line_no BIGINT, {BATCH_COL} BIGINT")
-                      .parquet(lines_dir)
-                      .where(F.col(BATCH_COL) != batch_id).select("file_name", "line_no"))
-            lines = lines.join(loaded, ["file_name", "line_no"], "left_anti")
+        loaded = read_log(spark, log_dir, FILES if whole_files else RANGES, batch, batch_id)
+        new = batch
+        if whole_files:
+            new = batch if loaded is None else batch.join(loaded, "file_name", "left_anti")
+            log, lines = new.select("file_name").distinct(), prepare(new)
+        else:
+            new = batch if loaded is None else not_in_ranges(batch, loaded)
+            log, lines = line_ranges(new).persist(), new
+            # Landing files of one batch may overlap; most don't, and need no shuffle of whole lines.
+            if log.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] != new.count():
+                lines = new.dropDuplicates(["file_name", "line_no"])
         lines = lines.persist()
         part = f"{BATCH_COL}={batch_id}"
-        typed_sales(lines).write.mode("overwrite").parquet(f"{sales_dir}/{part}")
-        quarantined_lines(lines).write.mode("overwrite").parquet(f"{quarantine_dir}/{part}")
+        typed_sales(lines).write.mode("overwrite").parquet(f"{out_dir}/sales/{part}")
+        quarantined_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
         # The log is written last: a line counts as loaded only once it is stored.
-        (lines.select("file_name", "line_no").distinct()
-         .write.mode("overwrite").parquet(f"{lines_dir}/{part}"))
-        lines.unpersist()
-        batch.unpersist()
+        log.write.mode("overwrite").parquet(f"{log_dir}/{part}")
+        for df in (log, lines, batch):
+            df.unpersist()
 
     return load
 
@@ -126,13 +130,14 @@ def incremental_upload_rows_ingest(spark: SparkSession, source_dir: str, out_dir
     """Load uploads that arrive as rows of ``file_name`` and ``content``.
 
     Like :func:`incremental_upload_ingest`, for a landing table that holds one CSV
-    file per row. A file is known by its whole name; delivered again, it adds nothing.
+    file per row. A file is known by its whole name; delivered again, it adds nothing,
+    even if it has changed.
     """
     reader = spark.readStream.schema("file_name STRING, content STRING")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(_load_batch(spark, out_dir, prepare=lambda b: uploaded_lines(
+              .foreachBatch(_load_batch(spark, out_dir, whole_files=True, prepare=lambda b: uploaded_lines(
                   b.dropDuplicates(["file_name"]))))
               .option("checkpointLocation", checkpoint_dir))
     query = start(writer, every)

@@ -6,10 +6,11 @@ import os
 
 import pytest
 
-
 from ledgerlens.jobs import ingest, reports
+from ledgerlens.operators import cleaning
 from ledgerlens.plans import combined, measurements, sale_docs, sale_file, transactions
 from ledgerlens.sources import collections, delimited
+from ledgerlens.sources.reports import read_report, write_csv
 from ledgerlens.sources.tables import SCHEMAS
 from tests.conftest import data_root
 
@@ -319,3 +320,24 @@ def test_pairs_with_a_hot_category_match_brute_force(spark, spread):
         (a[0], cat, b[2]) for cat, group in by_cat.items() for a in group for b in group)
     assert got == expected
     assert sum(got.values()) == measurements.measurement_pair_count(m).first()["join_count"]
+
+
+def test_prices_too_large_are_quarantined(spark):
+    rows = [("a.csv", 1, "2024-01-01", "Lamp", "Home", "1", price, "C1", "North")
+            for price in ("99999999999999999999.00", "9999999999999999.99", None)]
+    found = cleaning.quarantined_lines(lines(spark, rows)).collect()
+    assert [(r.price, r.reason) for r in found] == [("99999999999999999999.00", "bad_price")]
+
+
+def test_lines_with_very_many_fields(spark):
+    text = '2024-01-01,"a, ""b""",Home,1,2.00,C1,North' + "," * 30_000 + "\nx" + "," * 30_000
+    rows = delimited.uploaded_lines(spark.createDataFrame([("a.csv", text)], "file_name string, content string"))
+    assert [tuple(r)[2:] for r in rows.orderBy("line_no").collect()] == [
+        ("2024-01-01", 'a, "b"', "Home", "1", "2.00", "C1", "North"), ("x", *[None] * 6)]
+
+
+def test_empty_text_of_a_stored_report_stays(spark, scratch):
+    rows = [("", None, 1), (None, "", None), (" x", '"', 3)]
+    df = spark.createDataFrame(rows, "a string, b string, c int")
+    write_csv(df, f"{scratch}/report")
+    assert {tuple(r) for r in read_report(spark, f"{scratch}/report", df.schema, header=True).collect()} == set(rows)
