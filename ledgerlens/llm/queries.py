@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (collocations, exact_dedup, host_rules, language_model, mixing, packing,
                             prefix_tokens, quality_model, repeats, simhash, spelling, warc)
-from ledgerlens.llm.common import documents, fold, shared_path
+from ledgerlens.llm.common import documents, fold, shared_path, stored
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The likelihood of each document under a language model that has not seen a tenth of them."""
     held_out = fold(F.col("doc_id"), 10) == 0
     scored = language_model.score_documents(documents(spark, tables_dir), training=~held_out)
-    return scored.withColumn("held_out", held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *(c for c in scored.columns if c != "doc_id"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +82,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back, equal payloads stored once."""
     path = shared_path(spark, "archives")
     warc.write_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
-    records = warc.read_archives(spark, path, payloads=False).where("problem is null")
-    return records.select(
+    archives = stored(warc.read_archives(spark, path, payloads=False), "archive-records")
+    # What could not be read is kept beside the archives.
+    warc.gaps(archives).write.parquet(f"{path}-gaps")
+    return archives.where("problem is null").select(
         warc.page_id("record_id").alias("page_id"), "payload_bytes",
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         warc.page_id("refers_to").alias("refers_to"))

@@ -36,14 +36,18 @@ VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 BEGINNING = re.compile(re.escape(VERSION) + rb"[01]\r?\n|" + re.escape(MEMBER))
 END = "\r\n\r\n"
+PIECE = 1 << 14  # bytes of a gzip member read at a time
 RECORDS = ("path string, start bigint, end bigint, problem string, type string, record_id string, "
            "uri string, refers_to string, digest string, payload_bytes bigint, payload binary")
 
 
 def write_pages(pages: DataFrame, path: str, least_bytes: int = 1000, id_col: str = "page_id",
                 url_col: str = "url", html_col: str = "html",
-                date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record per page below ``path``; payloads from ``least_bytes`` on only once."""
+                date: str = "1970-01-01T00:00:00Z", archive_bytes: int = 1 << 28) -> None:
+    """Write one record per page below ``path``; payloads from ``least_bytes`` on only once.
+
+    Pages are spread over files of about ``archive_bytes``, which one task can read back.
+    """
     rows = pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
     size, digest = F.octet_length("html"), F.sha1(F.col("html").cast("binary"))
@@ -80,8 +84,9 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 1000, id_col: st
                  F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))),
     ]
     body = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
-    rows.select(F.concat(F.concat_ws("\r\n", *fields), F.lit(END), body)).write.option(
-        "lineSep", END).text(path)
+    files = (rows.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
+    rows.select(F.concat(F.concat_ws("\r\n", *fields), F.lit(END), body)).repartition(
+        files).write.option("lineSep", END).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -127,6 +132,21 @@ def _record(data: bytes, start: int) -> tuple[int, tuple]:
                      size if kind == "revisit" else len(payload), payload)
 
 
+def _member(data: bytes, start: int) -> tuple[int, bytes]:
+    """The end and the content of the gzip member at ``start``, read in small pieces."""
+    member, text, at = zlib.decompressobj(31), [], start
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("member cut short")
+        piece = data[at:at + PIECE]
+        try:
+            text.append(member.decompress(piece))
+        except zlib.error as e:
+            raise ValueError("damaged member") from e
+        at += len(piece)
+    return at - len(member.unused_data), b"".join(text)
+
+
 def salvage(data: bytes) -> Iterator[tuple]:
     """All sound records of an archive file, and the gaps between them.
 
@@ -139,17 +159,10 @@ def salvage(data: bytes) -> Iterator[tuple]:
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
-                member = zlib.decompressobj(31)
-                try:
-                    text = member.decompress(data[at:])
-                except zlib.error as e:
-                    raise ValueError("damaged member") from e
-                if not member.eof:
-                    raise ValueError("member cut short")
+                end, text = _member(data, at)
                 used, record = _record(text, 0)
                 if used != len(text):
                     raise ValueError("more than a record in a member")
-                end = len(data) - len(member.unused_data)
             else:
                 end, record = _record(data, at)
         except ValueError as e:
@@ -169,7 +182,7 @@ def salvage(data: bytes) -> Iterator[tuple]:
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records and gaps of all archive files below ``path``, with file and byte positions.
 
-    A file is read by one task, whole; archives of up to a gigabyte, as they
+    A file is read by one task, whole; foreign archives of a gigabyte, as they
     are usual, need executors with a few times that memory.
     """
     names = [c.strip().split(" ")[0] for c in RECORDS.split(",")]

@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import gzip
+import hashlib
 import math
 import os
 import random
@@ -172,6 +173,39 @@ def test_archives_are_salvaged(spark, scratch):
     assert [r[2] is None for r in warc.salvage(b"".join(members))].count(True) == 6
 
 
+def test_archives_are_bounded_and_long_members_are_read(spark, scratch):
+    def html(i):  # hardly compressible
+        return hashlib.shake_256(bytes([i])).hexdigest(9_000 if i else 60_000)
+
+    pages = spark.createDataFrame([(i, None, html(i)[:999 + i % 2] if i > 30 else html(i)) for i in range(40)],
+                                  "page_id bigint, url string, html string")
+    warc.write_pages(pages, f"{scratch}/w", archive_bytes=100_000)
+    rows = warc.read_archives(spark, f"{scratch}/w").collect()
+    assert len({r.path for r in rows}) > 4
+    text = {r.page_id: r.html.encode() for r in pages.collect()}
+    revisits = 0
+    for r in rows:
+        page = int(r.record_id[10:-1])
+        assert r.digest == hashlib.sha1(text[page]).hexdigest() and r.payload_bytes == len(text[page])
+        revisits += r.type == "revisit"
+    assert revisits == 0
+
+    files = [open(f"{scratch}/w/{f}", "rb").read() for f in os.listdir(f"{scratch}/w") if f.endswith(".txt")]
+    records = [data[r[0]:r[1]] for data in files for r in warc.salvage(data)]
+    packed = b"".join(map(gzip.compress, records))
+    found = list(warc.salvage(packed + gzip.compress(records[0])[:-20]))
+    assert [r[2] for r in found] == [None] * len(records) + ["member cut short"]
+    assert found[-1][0] == len(packed)
+
+
+def test_only_payloads_of_some_size_are_revisited(spark, scratch):
+    pages = spark.createDataFrame([(i, None, "x" * (999 + i // 3)) for i in range(6)],
+                                  "page_id bigint, url string, html string")
+    warc.write_pages(pages, f"{scratch}/w")
+    rows = {int(r.record_id[10:-1]): r.refers_to for r in warc.read_archives(spark, f"{scratch}/w").collect()}
+    assert rows == {0: None, 1: None, 2: None, 3: "<urn:page:5>", 4: "<urn:page:5>", 5: None}
+
+
 def test_trees_learn_symbols():
     clean = [prose(i, 60) for i in range(200)]
     rows = [quality_model.statistics(t.encode()) for t in clean + [t.replace(" ", "### ") for t in clean]]
