@@ -259,6 +259,15 @@ SELECT COUNT(*) AS total_sales, SUM(quantity * price) AS total_revenue,
        TIMESTAMPTZ '2024-03-31 12:00:00+00' AS timestamp
 FROM t WHERE ts <= TIMESTAMPTZ '2024-03-31 12:00:00+00'"""
 
+DASHBOARD_INCREMENTAL_REFRESH_SQL = _TXNS + """,
+refreshes AS (
+  SELECT DISTINCT timezone('UTC', date_trunc('day', timezone('UTC', ingest_ts)) + INTERVAL 1 DAY) AS refresh
+  FROM t)
+SELECT COUNT(*) AS total_sales, SUM(quantity * price) AS total_revenue,
+       COUNT(*) FILTER (WHERE ts > refresh - INTERVAL 24 HOUR) AS realtime_sales,
+       COUNT(DISTINCT customer_id) AS unique_customers, refresh AS timestamp
+FROM refreshes JOIN t ON ingest_ts < refresh AND ts <= refresh GROUP BY refresh"""
+
 RECENT_TRANSACTIONS_SQL = _TXNS + """
 SELECT txn_id, ts, ingest_ts, customer_id, product, quantity, price
 FROM t ORDER BY ts DESC, txn_id DESC LIMIT 10"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import ingest, reports, requests, tables
+from ledgerlens.jobs import dashboard, ingest, reports, requests, tables
 from ledgerlens.plans import (combined, customers, forecast, measurements, sale_docs, sale_file,
                               transactions)
 from ledgerlens.session import work_dir
@@ -279,6 +279,13 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      t.txn_events(spark, tables_dir), out)
 
 
+def dashboard_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI row at the end of every day on which transactions arrived."""
+    out = work_dir(spark, "dashboard_incremental_refresh", tables_dir)
+    return dashboard.refresh_dashboard(spark, t.txn_events(spark, tables_dir),
+                                       _arriving(tables_dir, t.SALE_FILE), out)
+
+
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category report, stored as headerless text and read back."""
     out = work_dir(spark, "report_readback", tables_dir)
