@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import line_total, money
 from ledgerlens.operators.cleaning import typed_sales
-from ledgerlens.plans import customers, sale_docs
+from ledgerlens.plans import customers, sale_docs, sale_file
 from ledgerlens.plans.transactions import txn_dedup, utc_date
 from ledgerlens.sources.collections import read_collection, write_collection
 
@@ -42,6 +42,13 @@ def unified_sales_build(spark: SparkSession, raw: DataFrame, docs: DataFrame, tx
     return spark.read.schema(sales.schema.add("month", "string")).parquet(out_dir).drop("month")
 
 
+def sales_cube_build(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Store the sales cube in one folder per level, so that a chart reads its own level alone."""
+    cube = sale_file.sales_cube(raw)
+    cube.hint("rebalance", "level").write.mode("overwrite").partitionBy("level").parquet(out_dir)
+    return spark.read.schema(cube.schema).parquet(out_dir).select(*cube.columns)
+
+
 def customer_docs_clean(spark: SparkSession, docs: DataFrame, out_dir: str) -> DataFrame:
     """Store the clean customer table."""
     customers.customer_docs_clean(docs).write.mode("overwrite").parquet(out_dir)

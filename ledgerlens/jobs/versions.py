@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -49,10 +50,11 @@ class Version:
         """Store ``df`` as the whole dataset."""
         self.parts[name] = {"all": self._write(name, df)}
 
-    def merge_by_month(self, name: str, changes: DataFrame, key: str) -> None:
+    def merge_by_month(self, name: str, changes: DataFrame, key: str,
+                       combine: Callable[[str], Column] = F.sum) -> None:
         """Add the figures of ``changes`` to those with the same ``key``, a date or timestamp.
 
-        Only months with changes are read and stored again.
+        ``combine`` is the aggregate that puts two figures together. Only months with changes are read and stored again.
         """
         day = utc_date(key) if isinstance(changes.schema[key].dataType, TimestampType) else F.col(key)
         month = F.date_format(day, "yyyy-MM")
@@ -62,7 +64,7 @@ class Version:
             changes = self.read(name, months).unionByName(changes)
         else:
             self.parts[name] = {}
-        merged = changes.groupBy(key).agg(*(F.sum(c).alias(c) for c in figures))
+        merged = changes.groupBy(key).agg(*(combine(c).alias(c) for c in figures))
         path = self._write(name, merged, month)
         self.parts[name] |= {m: f"{path}/month={m}" for m in months}
 

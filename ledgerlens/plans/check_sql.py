@@ -435,3 +435,27 @@ FROM sales
 WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
   AND TRY_CAST(date AS DATE) IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST"""
+
+SALES_CUBE_SQL = _CLEAN + """,
+dated AS (
+  SELECT *, date_trunc('month', TRY_CAST(date AS DATE))::DATE AS month FROM sales
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL)
+SELECT CASE GROUPING(month, category, region)
+         WHEN 7 THEN 'all' WHEN 3 THEN 'month' WHEN 5 THEN 'category' WHEN 6 THEN 'region'
+         WHEN 1 THEN 'month,category' WHEN 2 THEN 'month,region' WHEN 4 THEN 'category,region'
+         ELSE 'month,category,region' END AS level,
+       month, category, region, COUNT(*) AS sales, SUM(rev) AS revenue,
+       COUNT(DISTINCT customer_id) AS customers
+FROM dated GROUP BY CUBE (month, category, region)
+HAVING COUNT(*) > 0"""
+
+# Exact counts, which the estimates of the rolling report have to come near to.
+ACTIVE_CUSTOMERS_SQL = """
+WITH t AS (SELECT DISTINCT timezone('UTC', ts)::DATE AS day, customer_id AS c FROM txn_events),
+d AS (SELECT DISTINCT day AS last FROM t),
+found AS (
+  SELECT last, c, MAX(day) > last - 7 AS now, MIN(day) <= last - 7 AS earlier
+  FROM d JOIN t ON day <= last AND day > last - 14 WHERE c IS NOT NULL GROUP BY last, c)
+SELECT last AS day, COUNT(c) FILTER (WHERE now) AS active_customers,
+       COUNT(c) FILTER (WHERE now AND earlier) AS returning_customers, COUNT(c) AS either
+FROM d LEFT JOIN found USING (last) GROUP BY last ORDER BY last"""

@@ -167,6 +167,28 @@ def revenue_trend(raw: DataFrame, grain: str = "day") -> DataFrame:
             .orderBy("period"))
 
 
+CUBE_DIMENSIONS = ("month", "category", "region")
+
+
+def sales_cube(raw: DataFrame) -> DataFrame:
+    """Sales, revenue and customers by month, category and region, with every subtotal.
+
+    ``level`` names the dimensions of a row, since a category may itself be null. Lines are summed up
+    per customer first, so that the eight levels are made from far fewer rows.
+    """
+    month = F.trunc(iso_date("date"), "month").alias("month")
+    lines = sales_with_rev(raw, month, "category", "region", "customer_id").where("month IS NOT NULL")
+    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in CUBE_DIMENSIONS))
+    return (lines.groupBy(*CUBE_DIMENSIONS, "customer_id")
+            .agg(F.count("*").alias("n"), F.sum("rev").alias("rev"))
+            .cube(*CUBE_DIMENSIONS)
+            .agg(level.alias("level"), F.sum("n").alias("sales"),
+                 F.sum("rev").cast("decimal(38,2)").alias("revenue"),
+                 F.count_distinct("customer_id").alias("customers"))
+            .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
+                    *CUBE_DIMENSIONS, "sales", "revenue", "customers"))
+
+
 def sale_file_quarantine(raw: DataFrame) -> DataFrame:
     """Unusable lines, each with the first reason that applies."""
     return quarantined_lines(raw)

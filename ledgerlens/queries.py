@@ -20,7 +20,7 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources.delimited import uploaded_lines
 from ledgerlens.sources.reports import write_delimited
 from ledgerlens.sources import tables as t
-from ledgerlens.streaming import aggregates, alerts, windowed
+from ledgerlens.streaming import active_customers, aggregates, alerts, windowed
 from ledgerlens.streaming import ingest as stream_ingest
 
 
@@ -301,6 +301,11 @@ def unified_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       t.txn_events(spark, tables_dir), out)
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "sales_cube", tables_dir)
+    return tables.sales_cube_build(spark, t.sale_file(spark, tables_dir), out)
+
+
 def customer_docs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "customer_docs_clean", tables_dir)
     return tables.customer_docs_clean(spark, t.customer_docs(spark, tables_dir), out)
@@ -348,6 +353,13 @@ def stream_high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.read_alerts(spark, f"{out}/alerts")
 
 
+def active_customers_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "active_customers", tables_dir)
+    active_customers.run_daily_customers(spark, _arriving(tables_dir, t.TXN_EVENTS), f"{out}/days",
+                                         f"{out}/checkpoint")
+    return active_customers.rolling_customers(active_customers.daily_customers(spark, f"{out}/days"))
+
+
 def _window_job(spark: SparkSession, tables_dir: str, name: str, window: str) -> str:
     out = work_dir(spark, name, tables_dir)
     windowed.run_window_totals(spark, _arriving(tables_dir, t.TXN_EVENTS), f"{out}/result",
