@@ -36,6 +36,7 @@ VERSION = b"WARC/1."
 MEMBER = b"\x1f\x8b\x08"
 BEGINNING = re.compile(re.escape(VERSION) + rb"[01]\r?\n|" + re.escape(MEMBER))
 END = "\r\n\r\n"
+HEAD = 500  # usual bytes of a record before its payload
 PIECE = 1 << 14  # bytes of a gzip member read at a time
 RECORDS = ("path string, start bigint, end bigint, problem string, type string, record_id string, "
            "uri string, refers_to string, digest string, payload_bytes bigint, payload binary")
@@ -43,10 +44,11 @@ RECORDS = ("path string, start bigint, end bigint, problem string, type string,
 
 def write_pages(pages: DataFrame, path: str, least_bytes: int = 1000, id_col: str = "page_id",
                 url_col: str = "url", html_col: str = "html",
-                date: str = "1970-01-01T00:00:00Z", archive_bytes: int = 1 << 28) -> None:
+                date: str = "1970-01-01T00:00:00Z", archive_bytes: int = 1 << 27) -> None:
     """Write one record per page below ``path``; payloads from ``least_bytes`` on only once.
 
-    Pages are spread over files of about ``archive_bytes``, which one task can read back.
+    A file holds as many records as make ``archive_bytes`` at their mean size, so that one task
+    can read it back.
     """
     rows = pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"),
                         F.coalesce(F.col(f"`{html_col}`"), F.lit("")).alias("html"))
@@ -84,9 +86,9 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 1000, id_col: st
                  F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size"))),
     ]
     body = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
-    files = (rows.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
-    rows.select(F.concat(F.concat_ws("\r\n", *fields), F.lit(END), body)).repartition(
-        files).write.option("lineSep", END).text(path)
+    mean = rows.agg(F.avg("size")).first()[0] or 0
+    rows.select(F.concat(F.concat_ws("\r\n", *fields), F.lit(END), body)).write.option(
+        "lineSep", END).option("maxRecordsPerFile", int(archive_bytes / (mean + HEAD)) + 1).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
