@@ -459,3 +459,12 @@ found AS (
 SELECT last AS day, COUNT(c) FILTER (WHERE now) AS active_customers,
        COUNT(c) FILTER (WHERE now AND earlier) AS returning_customers, COUNT(c) AS either
 FROM d LEFT JOIN found USING (last) GROUP BY last ORDER BY last"""
+
+BIG_SALES_OF_TOP_PRODUCTS_SQL = _CLEAN + """,
+top AS (
+  SELECT product, SUM(q) AS total_sold FROM sales GROUP BY product
+  ORDER BY total_sold DESC NULLS LAST, product ASC NULLS LAST LIMIT 20)
+SELECT top.product, ANY_VALUE(total_sold) AS total_sold, COUNT(line_no) AS big_sales,
+       COALESCE(SUM(q), 0) AS big_units
+FROM top LEFT JOIN sales ON sales.product IS NOT DISTINCT FROM top.product AND rev > 1000
+GROUP BY top.product"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.jobs import dashboard, ingest, reports, requests, tables
 from ledgerlens.plans import (combined, customers, forecast, measurements, sale_docs, sale_file,
-                              transactions)
+                              sql_functions, transactions)
 from ledgerlens.session import work_dir
 from ledgerlens.sources.delimited import uploaded_lines
 from ledgerlens.sources.reports import write_delimited
@@ -72,6 +72,11 @@ def region_revenue_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_file.region_revenue_sql(t.sale_file(spark, tables_dir))
 
 
+def sql_reports_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best sellers with their sales of high value, by a statement that calls the reports."""
+    return sql_functions.run_statement(spark, t.sale_file(spark, tables_dir))
+
+
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sale_file.category_share(t.sale_file(spark, tables_dir))
 
