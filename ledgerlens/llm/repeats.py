@@ -4,11 +4,13 @@ Every byte covered by a string of ``length`` bytes that also starts elsewhere is
 repeated. The strings are found by distributed prefix doubling. Texts are cut
 into phrases at places that depend on the bytes there alone, so equal passages
 are cut alike. Spark ranks the phrases of all documents, equal ones alike, then
-the pairs of the ranks at offset 1, 2, 4 and so on: each round ranks strings twice
-as long. A place leaves when its string is unique, or has reached ``length`` and
+the pairs of the ranks at offset 4, 8, 16 and so on: each round ranks strings twice
+as long, the first one strings of four phrases. A place leaves when its string is unique, or has reached ``length`` and
 is thus known to be repeated. (Ranks only tell strings apart; their order isn't
 needed.) What remains are the strings that begin or end within the phrase at either
-end of a repeated passage. These few are compared themselves, by 128-bit digest.
+end of a repeated passage. These few are compared themselves, by 128-bit digest; those
+that a text holds many times, as where one word is repeated, are found within the text
+and leave it once.
 
 Most phrases occur once. They are counted by hash, and only those whose hash
 occurs twice enter the first round.
@@ -33,6 +35,7 @@ from ledgerlens.llm.common import Members, stored, utf8
 
 MARK = 8  # bytes that decide on a cut
 APART = 40  # mean bytes between cuts
+FIRST = 4  # phrases in the strings of the first round
 NEVER = 1 << 30
 PLACES = "row bigint, at bigint, until bigint, a bigint, b bigint"
 
@@ -95,6 +98,28 @@ def _batch(row: int, at: np.ndarray, until: np.ndarray, names: np.ndarray | None
         ["row", "at", "until", "a", "b"])
 
 
+def _strings(row: int, at: np.ndarray, names: np.ndarray, length: int,
+             inside: np.ndarray | bool = False) -> Iterator[pa.RecordBatch]:
+    """Strings of ``length`` bytes to compare with those of other texts, each different one once.
+
+    ``until`` is where a string ends, or 0 if it is known to be repeated: it lies ``inside`` of a known
+    range, or the text holds it twice. The ranges of the latter are returned too, without a name.
+    """
+    if not len(at):
+        return
+    order = np.lexsort(names.T)
+    new = np.diff(names[order], axis=0, prepend=~names[order[:1]]).any(axis=1)
+    group = np.cumsum(new) - 1
+    again = np.zeros(len(at), bool)
+    again[order] = np.bincount(group)[group] > 1
+    one = order[new]
+    yield _batch(row, at[one], np.where(again | inside, 0, at + length)[one], names[one])
+    found = np.sort(at[again & ~np.asarray(inside)])
+    if len(found):
+        gap = np.flatnonzero(np.diff(found) > length) + 1
+        yield _batch(row, found[np.append(0, gap)], found[np.append(gap, len(found)) - 1] + length, None)
+
+
 def _per_text(work: Callable[..., Iterable[pa.RecordBatch]]):
     """``work`` on each row and text of a batch, its small results put together."""
     def over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +131,10 @@ def _per_text(work: Callable[..., Iterable[pa.RecordBatch]]):
     return over
 
 
-def _shared_phrases(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Phrases that may occur twice (row, at: number of the phrase, until: phrases needed, a, b),
-    and the strings of ``length`` bytes that hold no phrase (at and until in bytes)."""
+def _shared_phrases(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Strings of FIRST phrases, or of as many as are needed, whose phrases may all occur twice (row,
+    at: number of the first phrase, until: phrases needed, a, b); the rows that may hold a repeated
+    phrase; and the :func:`_strings` of ``length`` bytes that hold no phrase."""
     def hashes(batches):
         for batch in batches:
             for text in utf8(batch.column("text")):
@@ -125,14 +151,21 @@ def _shared_phrases(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]
         names = digests(text, at[:-1], at[1:] + MARK)
         often = long_runs(twice.holds(names[:, 0].copy()), at, len(text), length)
         if len(often):
-            yield _batch(row, often, phrases_needed(at, length)[often], names[often])
+            yield _batch(row, np.zeros(1, np.int64), np.zeros(1, np.int64), None)
+            need = phrases_needed(at, length)
+            stop = often + np.minimum(need[often], FIRST)
+            known = np.cumsum(np.bincount(often + 1, minlength=len(at) + FIRST))
+            fits = known[stop] - known[often] == stop - often
+            often, stop = often[fits], stop[fits]
+            yield _batch(row, often, -need[often], digests(text, at[often], at[stop] + MARK))
         start, end, first, last = windows(at, len(text), length)
         bare = _spread(start[last <= first], end[last <= first])
-        if len(bare):
-            yield _batch(row, bare, -bare - length, digests(text, bare, bare + length))
+        yield from _strings(row, bare, digests(text, bare, bare + length), length)
 
     found = stored(docs.mapInArrow(_per_text(phrases), PLACES), "phrases")
-    return found.where("until > 0"), found.where("until < 0").withColumn("until", -F.col("until"))
+    candidate = F.expr("a IS NULL AND until = 0")
+    return (found.where("until < 0").withColumn("until", -F.col("until")),
+            found.where(candidate).select("row"), found.where("until >= 0").where(~candidate))
 
 
 def rank_shared(places: DataFrame, others: DataFrame | None = None) -> DataFrame:
@@ -144,10 +177,10 @@ def rank_shared(places: DataFrame, others: DataFrame | None = None) -> DataFrame
     return places.join(ranks, ["a", "b"]).drop("a", "b")
 
 
-def double(phrases: DataFrame) -> DataFrame:
-    """Per row where strings of 1, 2, 4 and so on phrases are repeated: ``reached``, an array of
-    64 * place + bit length of the number of phrases."""
-    size, levels = 1, []
+def double(phrases: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per row where strings of 4, 8, 16 and so on phrases are repeated: ``reached``, an array of
+    64 * place + bit length of the number of phrases. All ``rows`` are in the result, with a 0 more."""
+    size, levels = FIRST, [rows.select("row", F.lit(0).cast("bigint").alias("reached"))]
     while True:
         ranked = stored(rank_shared(phrases), "ranked")
         levels.append(ranked.select("row", (F.col("at") * 64 + size.bit_length()).alias("reached")))
@@ -169,13 +202,13 @@ def _edges(length: int, sought: Members | None = None, keepers: Members | None =
     Strings with the same first and last cut inside are taken together. First, ranges of starts of
     repeated strings are returned, and per such set of strings the hash of what they have in common (a)
     and of all they cover (b), with ``at`` 1 if some of them lie outside the ranges. Then the strings
-    themselves are returned for sets whose hash is ``sought``. Those inside the ranges have ``until`` 0,
-    and only the rows among ``keepers`` return them.
+    themselves are returned for sets whose hash is ``sought``, see :func:`_strings`. Of those inside the
+    ranges, only the rows among ``keepers`` return them.
     """
     def work(text, row, reached, mixed):
         at, reached = cuts(text), np.array(reached)
         size = np.zeros(len(at), np.int64)
-        np.maximum.at(size, reached >> 6, 1 << (reached & 63) - 1)
+        np.maximum.at(size, reached >> 6, (1 << (reached & 63)) >> 1)
         need = phrases_needed(at, length)
         whole = np.flatnonzero(size >= need)
         stops = at[whole + need[whole]] + MARK - length + 1
@@ -185,7 +218,7 @@ def _edges(length: int, sought: Members | None = None, keepers: Members | None =
         start, end, first, last = windows(at, len(text), length)
         start, end, first, last = (x[last > first] for x in (start, end, first, last))
         half = 1 << np.log2(last - first).astype(np.int64)
-        likely = (size[first] >= half) & (size[last - half] >= half)
+        likely = (half < FIRST) | (size[first] >= half) & (size[last - half] >= half)
         start, end, first, last = (x[likely] for x in (start, end, first, last))
         names = np.stack([digests(text, at[first], at[last] + MARK)[:, 0],
                           digests(text, start, end - 1 + length)[:, 0]], 1)
@@ -200,17 +233,15 @@ def _edges(length: int, sought: Members | None = None, keepers: Members | None =
         else:
             near = sought.holds(names[:, 0].copy()) & (unsure | keepers.holds(names[:, 1] ^ mixed))
             single = _spread(start[near], end[near])
-            if len(single):
-                yield _batch(row, single, np.where(inside[single], 0, single + length),
-                             digests(text, single, single + length))
+            yield from _strings(row, single, digests(text, single, single + length), length, inside[single])
 
     return _per_text(work)
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Per row of ``docs`` (row, text) with repeated passages: their ``ranges`` (at, until), which may overlap."""
-    phrases, bare = _shared_phrases(docs, length)
-    reached = stored(double(phrases), "reached")
+    phrases, rows, bare = _shared_phrases(docs, length)
+    reached = stored(double(phrases, rows), "reached")
     mixed = F.xxhash64("row").alias("mixed")
     marked = stored(_among(docs, reached).join(reached, "row").select("text", "row", "reached", mixed), "marked")
     found = stored(marked.mapInArrow(_edges(length), PLACES), "ranges-and-edges")
@@ -221,9 +252,9 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         "n > 1 and open = 1").select(F.col("a").alias("key")))
     keepers = Members(sets.where("at = 0").groupBy("a", "b").agg(F.min("row").alias("row")).select(
         F.col("b").bitwiseXOR(F.xxhash64("row")).alias("key")))
-    near = stored(marked.mapInArrow(_edges(length, sought, keepers), PLACES), "edges")
-    single = rank_shared(near.where("until > 0").unionByName(bare), near.where("until = 0"))
-    return stored(found.where("a is null").select("row", "at", "until").union(
+    near = stored(marked.mapInArrow(_edges(length, sought, keepers), PLACES), "edges").union(bare)
+    single = rank_shared(near.where("until > 0 AND a IS NOT NULL"), near.where("until = 0"))
+    return stored(found.union(near).where("a IS NULL").select("row", "at", "until").union(
         single.select("row", "at", "until")).groupBy("row").agg(
         F.collect_list(F.struct("at", "until")).alias("ranges")), "ranges")
 
