@@ -184,3 +184,40 @@ def sale_docs_load(spark: SparkSession, raw: DataFrame, collection_path: str,
     write_collection(docs, collection_path, fmt)
     appended = read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt)
     return appended.where(F.col("_id").startswith(load))
+
+
+SALE_COLUMNS = DOC_COLUMNS[1:-1]
+COPIES = 100_000  # of one document, made at a time
+
+
+def missing_sale_documents(docs: DataFrame, collection: DataFrame) -> DataFrame:
+    """The documents that ``collection`` lacks, without ids.
+
+    Sales pair one to one: of m equal sales in ``docs`` and n in the collection, m - n are missing.
+    Neither ids nor totals matter. Both sides are counted in one grouping, so equal sales meet as
+    counts, however many there are.
+    """
+    both = (docs.select(*SALE_COLUMNS, "total_value", F.lit(1).alias("n")).unionByName(
+        collection.select(*SALE_COLUMNS, F.lit(None).cast("double").alias("total_value"), F.lit(-1).alias("n"))))
+    blocks = F.sequence(F.lit(0), F.floor((F.col("missing") - 1) / COPIES))
+    return (both.groupBy(*SALE_COLUMNS).agg(F.sum("n").alias("missing"), F.max("total_value").alias("total_value"))
+            .where("missing > 0")
+            .withColumn("block", F.explode(blocks))
+            .withColumn("copy", F.explode(F.sequence(
+                F.lit(1), F.least(F.lit(COPIES), F.col("missing") - F.col("block") * COPIES))))
+            .select(*SALE_COLUMNS, "total_value"))
+
+
+def sale_docs_sync(spark: SparkSession, raw: DataFrame, collection_path: str,
+                   fmt: str = "parquet") -> DataFrame:
+    """Append the usable lines that the collection lacks; returns the documents appended.
+
+    A second run appends nothing, and a run after a stop only what is still missing.
+    """
+    load = uuid.uuid4().hex[:10]
+    collection = read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt)
+    missing = missing_sale_documents(usable_sale_documents(raw, load), collection)
+    write_collection(missing.select(
+        F.format_string(f"{load}%014x", F.monotonically_increasing_id()).alias("_id"), "*"), collection_path, fmt)
+    appended = read_collection(spark, collection_path, SCHEMAS[SALE_DOCS], fmt)
+    return appended.where(F.col("_id").startswith(load))

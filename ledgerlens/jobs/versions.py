@@ -51,20 +51,21 @@ class Version:
         self.parts[name] = {"all": self._write(name, df)}
 
     def merge_by_month(self, name: str, changes: DataFrame, key: str,
-                       combine: Callable[[str], Column] = F.sum) -> None:
+                       combine: Callable[[str], Column] = F.sum, within: tuple[str, ...] = ()) -> None:
         """Add the figures of ``changes`` to those with the same ``key``, a date or timestamp.
 
+        Columns named by ``within`` are part of the key.
         ``combine`` is the aggregate that puts two figures together. Only months with changes are read and stored again.
         """
         day = utc_date(key) if isinstance(changes.schema[key].dataType, TimestampType) else F.col(key)
         month = F.date_format(day, "yyyy-MM")
         months = [r.month for r in changes.select(month.alias("month")).distinct().collect()]
-        figures = [c for c in changes.columns if c != key]
+        figures = [c for c in changes.columns if c not in (key, *within)]
         if name in self.parts:
             changes = self.read(name, months).unionByName(changes)
         else:
             self.parts[name] = {}
-        merged = changes.groupBy(key).agg(*(combine(c).alias(c) for c in figures))
+        merged = changes.groupBy(key, *within).agg(*(combine(c).alias(c) for c in figures))
         path = self._write(name, merged, month)
         self.parts[name] |= {m: f"{path}/month={m}" for m in months}
 

@@ -468,3 +468,53 @@ SELECT top.product, ANY_VALUE(total_sold) AS total_sold, COUNT(line_no) AS big_s
        COALESCE(SUM(q), 0) AS big_units
 FROM top LEFT JOIN sales ON sales.product IS NOT DISTINCT FROM top.product AND rev > 1000
 GROUP BY top.product"""
+
+CUSTOMER_RFM_SCORES_SQL = _CLEAN + """,
+customers AS (
+  SELECT customer_id, MAX(TRY_CAST(date AS DATE)) AS last_purchase, COUNT(*) AS purchases,
+         CAST(COALESCE(SUM(rev), 0) AS DECIMAL(38,2)) AS revenue
+  FROM sales
+  WHERE customer_id IS NOT NULL AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_CAST(date AS DATE) IS NOT NULL
+  GROUP BY customer_id)
+SELECT *,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY last_purchase) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY purchases) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (RANK() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS revenue_score
+FROM customers"""
+
+LIVE_SALES_VS_HISTORY_SQL = _CLEAN + """,
+past AS (
+  SELECT TRY_CAST(date AS DATE) AS past_day, product AS past_product, SUM(rev) AS rev FROM sales
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY ALL),
+live AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, product, SUM(quantity * price) AS revenue
+  FROM (SELECT DISTINCT txn_id, ts, product, quantity, price FROM txn_events)
+  WHERE ts IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT day, product, ANY_VALUE(revenue) AS revenue,
+         COALESCE(CAST(SUM(rev) AS DOUBLE), 0) / 28 AS usual_revenue
+  FROM live LEFT JOIN past ON product IS NOT DISTINCT FROM past_product
+    AND past_day BETWEEN day - 28 AND day - 1
+  GROUP BY day, product)
+SELECT *, CASE WHEN usual_revenue > 0 THEN revenue / usual_revenue END AS ratio FROM compared"""
+
+# What a sync appends, but for the new ids.
+SALE_DOCS_SYNC_SQL = _CLEAN + """,
+wanted AS (
+  SELECT date, product, category, CAST(q AS BIGINT) AS quantity, CAST(p AS DOUBLE) AS price,
+         customer_id, region, CAST(rev AS DOUBLE) AS total_value
+  FROM sales
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date AS DATE) IS NOT NULL
+    AND q IS NOT NULL AND p IS NOT NULL),
+counted AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY date, product, category, quantity, price,
+                               customer_id, region) AS nth FROM wanted),
+stored AS (
+  SELECT date, product, category, quantity, price, customer_id, region, COUNT(*) AS n
+  FROM sale_docs GROUP BY ALL)
+SELECT w.* EXCLUDE (nth) FROM counted w LEFT JOIN stored s
+  ON w.date = s.date AND w.quantity = s.quantity AND w.price = s.price
+  AND w.product IS NOT DISTINCT FROM s.product AND w.category IS NOT DISTINCT FROM s.category
+  AND w.customer_id IS NOT DISTINCT FROM s.customer_id AND w.region IS NOT DISTINCT FROM s.region
+WHERE nth > COALESCE(n, 0)"""

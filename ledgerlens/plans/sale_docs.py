@@ -107,8 +107,8 @@ def average_customer_age(customers: DataFrame) -> DataFrame:
     return customers.agg(mean_of("age").alias("average_age"))
 
 
-def normalize_sale_docs(docs: DataFrame) -> DataFrame:
-    """Documents with typed columns: real dates, INT quantity, exact cents."""
+def normalize_sale_docs(docs: DataFrame, *others: str) -> DataFrame:
+    """Documents with typed columns: real dates, INT quantity, exact cents; ``others`` are kept as they are."""
     return docs.select(
         F.col("_id").alias("sale_id"),
         iso_date("date").alias("date"),
@@ -116,7 +116,7 @@ def normalize_sale_docs(docs: DataFrame) -> DataFrame:
         F.col("quantity").try_cast("int").alias("quantity"),
         money("price").alias("price"),
         "customer_id", "region",
-        money("total_value").alias("total_value"))
+        money("total_value").alias("total_value"), *others)
 
 
 MISMATCH_TOLERANCE = 0.005

@@ -20,7 +20,7 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources.delimited import uploaded_lines
 from ledgerlens.sources.reports import write_delimited
 from ledgerlens.sources import tables as t
-from ledgerlens.streaming import active_customers, aggregates, alerts, windowed
+from ledgerlens.streaming import active_customers, aggregates, alerts, live_products, windowed
 from ledgerlens.streaming import ingest as stream_ingest
 
 
@@ -113,6 +113,10 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_retention(t.sale_file(spark, tables_dir))
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(t.sale_file(spark, tables_dir))
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.products_bought_together(t.sale_file(spark, tables_dir))
 
@@ -358,6 +362,14 @@ def stream_high_value_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.read_alerts(spark, f"{out}/alerts")
 
 
+def live_sales_vs_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _txn_pipeline(spark, tables_dir)
+    live_products.run_live_products(spark, f"{out}/table", f"{out}/live_products",
+                                    f"{out}/live_products_checkpoint")
+    return live_products.compare_with_history(live_products.live_products(spark, f"{out}/live_products"),
+                                              t.sale_file(spark, tables_dir))
+
+
 def active_customers_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "active_customers", tables_dir)
     active_customers.run_daily_customers(spark, _arriving(tables_dir, t.TXN_EVENTS), f"{out}/days",
