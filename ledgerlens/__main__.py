@@ -26,7 +26,8 @@ JOBS = {"sale_file_ingest", "sale_file_incremental_ingest", "file_report_batch",
         "stream_kpi_snapshot", "stream_hourly_sales", "stream_late_rows",
         "stream_daily_summary", "stream_high_value_alerts", "sale_upload_incremental_ingest",
         "report_request_batch", "unified_sales_build", "customer_docs_clean",
-        "results_collection_publish"}
+        "results_collection_publish", "sales_cube", "dashboard_incremental_refresh",
+        "active_customers_rolling", "live_sales_vs_history"}
 
 
 def _entry_points() -> dict:
