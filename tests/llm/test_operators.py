@@ -56,6 +56,15 @@ def test_copies_are_dropped_by_row(spark, support):
     assert len(groups) == len({r.text_sha256 for r in groups}) == len(stay)
 
 
+def test_the_cells_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fp bigint")
+    links = simhash.near_links(prints)
+    capsys.readouterr()
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in links.collect()} == {(0, 1), (0, 1 << 40), (1, 1 << 40)}
+
+
 def test_near_copies_are_dropped_by_row(spark):
     one, two, three = (prose(i, 400) for i in (31, 32, 33))
     rows = [(5, one), (7, one.upper()), (7, two), (None, one), (None, three), (None, three.upper()),
