@@ -1,6 +1,13 @@
 """Physical plans keep the properties the reports are designed for."""
 
+import pytest
+
 from ledgerlens import queries as q
+from ledgerlens.operators import pairs
+from ledgerlens.plans import sale_file
+from ledgerlens.sources import tables
+from ledgerlens.sources.tables import SCHEMAS, TXN_EVENTS
+from ledgerlens.streaming import aggregates, ingest, windowed
 from tests.conftest import data_root
 
 
@@ -42,3 +49,14 @@ def test_joins_that_are_aggregated_pre_aggregate_the_sales(spark, capsys):
     join_at = tree.find("Join")
     # the sales side is aggregated per customer below the join
     assert join_at >= 0 and "HashAggregate" in tree[join_at:]
+
+
+def test_stored_pairs_repeat_short_stretches(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK", 3)
+    rows = spark.createDataFrame([("a", i, None if i == 5 else float(i)) for i in range(7)],
+                                 "k string, id int, v double")
+    got = [(r.id, r.v) for r in pairs.same_key_pairs(rows, "k", {"id": "id"}, {"v": "v"}, 1).collect()]
+    assert len(got) == len(set(got)) == 49
+    starts = [i for i in range(49) if i == 0 or got[i][0] != got[i - 1][0]]
+    assert max(b - a for a, b in zip(starts, [*starts[1:], 49])) <= 4  # a block, and one of a single row
+    assert [v for _, v in got].count(None) == 7
