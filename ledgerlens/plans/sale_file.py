@@ -174,12 +174,15 @@ def sales_cube(raw: DataFrame) -> DataFrame:
     """Sales, revenue and customers by month, category and region, with every subtotal.
 
     ``level`` names the dimensions of a row, since a category may itself be null. Lines are summed up
-    per customer first, so that the eight levels are made from far fewer rows.
+    per customer first, so that the eight levels are made from far fewer rows. For that they are dealt
+    out to a set number of tasks, since merged ones would hold the eight levels of very many customers.
     """
     month = F.trunc(iso_date("date"), "month").alias("month")
     lines = sales_with_rev(raw, month, "category", "region", "customer_id").where("month IS NOT NULL")
     level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in CUBE_DIMENSIONS))
-    return (lines.groupBy(*CUBE_DIMENSIONS, "customer_id")
+    keys = [*CUBE_DIMENSIONS, "customer_id"]
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (lines.repartition(tasks, *keys).groupBy(*keys)
             .agg(F.count("*").alias("n"), F.sum("rev").alias("rev"))
             .cube(*CUBE_DIMENSIONS)
             .agg(level.alias("level"), F.sum("n").alias("sales"),

@@ -60,3 +60,8 @@ def test_stored_pairs_repeat_short_stretches(spark, monkeypatch):
     starts = [i for i in range(49) if i == 0 or got[i][0] != got[i - 1][0]]
     assert max(b - a for a, b in zip(starts, [*starts[1:], 49])) <= 4  # a block, and one of a single row
     assert [v for _, v in got].count(None) == 7
+
+
+def test_cube_deals_lines_out_before_grouping(spark, capsys):
+    text = plan(sale_file.sales_cube(tables.sale_file(spark, f"{data_root()}/sf0.001")), capsys)
+    assert "REPARTITION_BY_NUM" in text
