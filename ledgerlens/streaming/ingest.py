@@ -22,13 +22,15 @@ DAY_COL = "ts_date"
 
 def _append_new(spark: SparkSession, table_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*TXN_COLUMNS).dropDuplicates(["txn_id"])
-                .withColumn(DAY_COL, utc_date("ts")).persist())
-        bounds = rows.agg(F.collect_set(DAY_COL).alias("days"),
-                          F.min(F.unix_micros("ingest_ts")).alias("lo"),
-                          F.max(F.unix_micros("ingest_ts")).alias("hi")).first()
-        rows_new = rows
-        if bounds["days"] and path_exists(spark, table_dir):
+        # Dealt out by id first: copies are then found in small portions, in memory,
+        # not by sorting whole arrived files.
+        rows_new = (batch.select(*TXN_COLUMNS).repartition("txn_id").dropDuplicates(["txn_id"])
+                    .withColumn(DAY_COL, utc_date("ts")))
+        bounds = path_exists(spark, table_dir) and batch.agg(
+            F.collect_set(utc_date("ts")).alias("days"),
+            F.min(F.unix_micros("ingest_ts")).alias("lo"),
+            F.max(F.unix_micros("ingest_ts")).alias("hi")).first()
+        if bounds and bounds["days"]:
             # Copies are identical, so a stored copy has the same event day and
             # arrival time: only the batch's day partitions are read, and the
             # arrival-time range lets Parquet statistics skip other files.
@@ -38,12 +40,11 @@ def _append_new(spark: SparkSession, table_dir: str):
                           F.timestamp_micros(F.lit(bounds["lo"])),
                           F.timestamp_micros(F.lit(bounds["hi"]))))
                       .select(DAY_COL, "txn_id"))
-            rows_new = rows.join(stored, [DAY_COL, "txn_id"], "left_anti")
+            rows_new = rows_new.join(stored, [DAY_COL, "txn_id"], "left_anti")
         # REBALANCE lets AQE size the files of each day partition: small days
         # are coalesced into one file, a heavy day is split across tasks.
         (rows_new.hint("rebalance", DAY_COL)
          .write.mode("append").partitionBy(DAY_COL).parquet(table_dir))
-        rows.unpersist()
     return process
 
 

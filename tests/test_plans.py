@@ -65,3 +65,31 @@ def test_stored_pairs_repeat_short_stretches(spark, monkeypatch):
 def test_cube_deals_lines_out_before_grouping(spark, capsys):
     text = plan(sale_file.sales_cube(tables.sale_file(spark, f"{data_root()}/sf0.001")), capsys)
     assert "REPARTITION_BY_NUM" in text
+
+
+@pytest.fixture
+def arrived(spark, scratch):
+    """Made-up transactions, one of them delivered twice."""
+    (spark.range(1, 5).selectExpr(
+        "id txn_id", "timestamp_seconds(id * 9000) ts", "timestamp_seconds(id * 9000) ingest_ts",
+        "'c' customer_id", "if(id = 4, 'tea', 'salt') product", "2 quantity", "1.5D price")
+     .union(spark.sql("SELECT 4L, timestamp_seconds(36000), timestamp_seconds(36000), 'c', 'tea', 2, 1.5D"))
+     .to(spark.createDataFrame([], SCHEMAS[TXN_EVENTS]).schema).write.parquet(f"{scratch}/land"))
+    return scratch
+
+
+@pytest.fixture
+def persisted(spark, monkeypatch):
+    """The columns of every table that is persisted."""
+    kind, found = type(spark.range(1)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *a: found.append(df.columns) or persist(df, *a))
+    return found
+
+
+def test_ranking_does_not_persist_the_arrived_rows(spark, arrived, persisted):
+    ingest.run_txn_ingest(spark, f"{arrived}/land", f"{arrived}/table", f"{arrived}/c1")
+    aggregates.run_product_revenue(spark, f"{arrived}/table", f"{arrived}/out", f"{arrived}/c2")
+    got = aggregates.rank_products(spark.read.parquet(f"{arrived}/out")).collect()
+    assert [tuple(r) for r in got] == [("salt", 6, 9.0), ("tea", 2, 3.0)]
+    assert not persisted
