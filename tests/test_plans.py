@@ -87,6 +87,13 @@ def persisted(spark, monkeypatch):
     return found
 
 
+def test_ingest_does_not_persist_the_arrived_rows(spark, arrived, persisted):
+    for checkpoint in ("c1", "c2"):  # the second run gets every row again
+        ingest.run_txn_ingest(spark, f"{arrived}/land", f"{arrived}/table", f"{arrived}/{checkpoint}")
+    assert sorted(r.txn_id for r in ingest.read_ingested(spark, f"{arrived}/table").collect()) == [1, 2, 3, 4]
+    assert not persisted
+
+
 def test_ranking_does_not_persist_the_arrived_rows(spark, arrived, persisted):
     ingest.run_txn_ingest(spark, f"{arrived}/land", f"{arrived}/table", f"{arrived}/c1")
     aggregates.run_product_revenue(spark, f"{arrived}/table", f"{arrived}/out", f"{arrived}/c2")
