@@ -62,11 +62,12 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
         last_hour = state_row["last_hour"] if state_row else None
         last_max = state_row["last_max"] if state_row else None
 
-        rows = (batch.select(
-                    "txn_id", "ts", "ingest_ts", "quantity", "price",
-                    utc_hour("ingest_ts").alias("ingest_hour"),
-                    F.window("ts", window).alias("w"))
-                .persist())
+        # Not persisted: each use reads few columns of the arrived files, which are far
+        # smaller than the rows in memory.
+        rows = batch.select(
+            "txn_id", "ts", "ingest_ts", "quantity", "price",
+            utc_hour("ingest_ts").alias("ingest_hour"),
+            F.window("ts", window).alias("w"))
 
         # Largest event time per ingest hour, including the carried hour.
         hours = rows.groupBy("ingest_hour").agg(F.max("ts").alias("hmax"))
@@ -144,7 +145,7 @@ def _batch_writer(spark: SparkSession, out_dir: str, window: str, lateness: str)
         (merged.withColumn("closed", closes)
          .write.mode("overwrite").partitionBy("closed")
          .parquet(f"{out_dir}/windows/{part}"))
-        for df in (accepted, hours, rows):
+        for df in (accepted, hours):
             df.unpersist()
 
     return process

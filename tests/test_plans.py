@@ -100,3 +100,9 @@ def test_ranking_does_not_persist_the_arrived_rows(spark, arrived, persisted):
     got = aggregates.rank_products(spark.read.parquet(f"{arrived}/out")).collect()
     assert [tuple(r) for r in got] == [("salt", 6, 9.0), ("tea", 2, 3.0)]
     assert not persisted
+
+
+def test_windows_do_not_persist_the_arrived_rows(spark, arrived, persisted):
+    windowed.run_window_totals(spark, f"{arrived}/land", f"{arrived}/out", f"{arrived}/c")
+    assert windowed.window_totals(spark, f"{arrived}/out").count() == 4
+    assert not any("price" in columns for columns in persisted)
