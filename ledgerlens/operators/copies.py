@@ -11,10 +11,11 @@ def copy_sets(df: DataFrame, same_cols: list[str], id_col: str,
     """Sets of two or more rows that agree in ``same_cols`` (null equals null).
 
     One row per set with the shared values, ``copies`` (the set size) and the
-    smallest ``id_col``. Grouping combines map-side, so a key held by many
-    rows never travels as a whole group.
+    smallest ``id_col``. Rows are dealt out by id and grouped there before the
+    groups are brought together: a task holds few groups however many rows one
+    stored file packs, and a key held by many rows never travels as a whole group.
     """
-    return (df.groupBy(*same_cols)
+    return (df.repartition(id_col).groupBy(*same_cols)
               .agg(F.min(id_col).alias(first_name), F.count("*").alias("copies"))
               .where(F.col("copies") >= 2))
 

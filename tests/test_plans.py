@@ -67,6 +67,14 @@ def test_cube_deals_lines_out_before_grouping(spark, capsys):
     assert "REPARTITION_BY_NUM" in text
 
 
+def test_copies_are_dealt_out_before_grouping(spark, capsys):
+    for report in (q.duplicate_sale_lines, q.duplicate_sale_docs):
+        text = plan(report(spark, f"{data_root()}/sf0.001"), capsys)
+        tree = text.split("\n\n")[0]
+        assert "REPARTITION_BY_COL" in text
+        assert tree.rfind("Exchange") > tree.rfind("HashAggregate")
+
+
 @pytest.fixture
 def arrived(spark, scratch):
     """Made-up transactions, one of them delivered twice."""
