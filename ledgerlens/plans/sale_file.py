@@ -11,6 +11,8 @@ percent of the lines) never reaches the shuffle as a whole group.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,22 +176,26 @@ def sales_cube(raw: DataFrame) -> DataFrame:
     """Sales, revenue and customers by month, category and region, with every subtotal.
 
     ``level`` names the dimensions of a row, since a category may itself be null. Lines are summed up
-    per customer first, so that the eight levels are made from far fewer rows. For that they are dealt
-    out to a set number of tasks, since merged ones would hold the eight levels of very many customers.
+    per customer and combination first, which leaves few rows of even the busiest customer. These are
+    dealt out by customer: each task makes all levels of its own customers, and only totals leave it.
     """
     month = F.trunc(iso_date("date"), "month").alias("month")
     lines = sales_with_rev(raw, month, "category", "region", "customer_id").where("month IS NOT NULL")
-    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in CUBE_DIMENSIONS))
+    levels = F.array(*(
+        F.struct(F.lit(",".join(kept) or "all").alias("level"),
+                 *(F.when(F.lit(c in kept), F.col(c)).alias(c) for c in CUBE_DIMENSIONS))
+        for size in range(len(CUBE_DIMENSIONS) + 1) for kept in combinations(CUBE_DIMENSIONS, size)))
     keys = [*CUBE_DIMENSIONS, "customer_id"]
     tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (lines.repartition(tasks, *keys).groupBy(*keys)
             .agg(F.count("*").alias("n"), F.sum("rev").alias("rev"))
-            .cube(*CUBE_DIMENSIONS)
-            .agg(level.alias("level"), F.sum("n").alias("sales"),
-                 F.sum("rev").cast("decimal(38,2)").alias("revenue"),
-                 F.count_distinct("customer_id").alias("customers"))
-            .select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
-                    *CUBE_DIMENSIONS, "sales", "revenue", "customers"))
+            .repartition(tasks, "customer_id")
+            .select(F.explode(levels).alias("group"), "customer_id", "n", "rev")
+            .select("group.*", "customer_id", "n", "rev")
+            .groupBy("level", *keys).agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
+            .groupBy("level", *CUBE_DIMENSIONS)
+            .agg(F.sum("n").alias("sales"), F.sum("rev").cast("decimal(38,2)").alias("revenue"),
+                 F.count("customer_id").alias("customers")))
 
 
 def sale_file_quarantine(raw: DataFrame) -> DataFrame:

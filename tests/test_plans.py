@@ -67,6 +67,12 @@ def test_cube_deals_lines_out_before_grouping(spark, capsys):
     assert "REPARTITION_BY_NUM" in text
 
 
+def test_cube_shuffles_only_totals_of_its_levels(spark, capsys):
+    text = plan(sale_file.sales_cube(tables.sale_file(spark, f"{data_root()}/sf0.001")), capsys)
+    levels_to_result = text.split("\n\n")[0].partition("Generate")
+    assert levels_to_result[1] and levels_to_result[0].count("Exchange") == 1
+
+
 def test_copies_are_dealt_out_before_grouping(spark, capsys):
     for report in (q.duplicate_sale_lines, q.duplicate_sale_docs):
         text = plan(report(spark, f"{data_root()}/sf0.001"), capsys)
