@@ -20,12 +20,18 @@ from ledgerlens.streaming.source import path_exists, start, txn_stream
 DAY_COL = "ts_date"
 
 
+def _once_by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` without copies, dealt out to be stored by day.
+
+    Ranges of day and id bring copies together and also give each day few files, so
+    that whole rows are shuffled once. A heavy day is split across tasks.
+    """
+    return rows.repartitionByRange(DAY_COL, "txn_id").dropDuplicates([DAY_COL, "txn_id"])
+
+
 def _append_new(spark: SparkSession, table_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Dealt out by id first: copies are then found in small portions, in memory,
-        # not by sorting whole arrived files.
-        rows_new = (batch.select(*TXN_COLUMNS).repartition("txn_id").dropDuplicates(["txn_id"])
-                    .withColumn(DAY_COL, utc_date("ts")))
+        rows_new = batch.select(*TXN_COLUMNS).withColumn(DAY_COL, utc_date("ts"))
         bounds = path_exists(spark, table_dir) and batch.agg(
             F.collect_set(utc_date("ts")).alias("days"),
             F.min(F.unix_micros("ingest_ts")).alias("lo"),
@@ -41,10 +47,7 @@ def _append_new(spark: SparkSession, table_dir: str):
                           F.timestamp_micros(F.lit(bounds["hi"]))))
                       .select(DAY_COL, "txn_id"))
             rows_new = rows_new.join(stored, [DAY_COL, "txn_id"], "left_anti")
-        # REBALANCE lets AQE size the files of each day partition: small days
-        # are coalesced into one file, a heavy day is split across tasks.
-        (rows_new.hint("rebalance", DAY_COL)
-         .write.mode("append").partitionBy(DAY_COL).parquet(table_dir))
+        _once_by_day(rows_new).write.mode("append").partitionBy(DAY_COL).parquet(table_dir)
     return process
 
 

@@ -1,6 +1,7 @@
 """Physical plans keep the properties the reports are designed for."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import queries as q
 from ledgerlens.operators import pairs
@@ -101,6 +102,12 @@ def persisted(spark, monkeypatch):
     return found
 
 
+def test_ingest_shuffles_the_arrived_rows_once(spark, arrived, capsys):
+    rows = spark.read.parquet(f"{arrived}/land").withColumn(ingest.DAY_COL, F.to_date("ts"))
+    text = plan(ingest._once_by_day(rows), capsys)
+    assert text.split("\n\n")[0].count("Exchange") == 1
+
+
 def test_ingest_does_not_persist_the_arrived_rows(spark, arrived, persisted):
     for checkpoint in ("c1", "c2"):  # the second run gets every row again
         ingest.run_txn_ingest(spark, f"{arrived}/land", f"{arrived}/table", f"{arrived}/{checkpoint}")
