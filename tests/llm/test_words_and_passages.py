@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import collocations, repeats, spelling
@@ -108,3 +109,11 @@ def test_empty_tables(docs):
     assert spelling.spelling_forms(spelling.count_words(none)).count() == 0
     assert collocations.collocations(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_results_of_few_texts_are_held_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"text": ["abc"] * 1000, "row": list(range(1000))})
+    work = repeats._per_text(lambda text, row: [pa.RecordBatch.from_pydict({"row": [row] * 50})])
+    batches = list(work(iter([texts])))
+    assert max(map(len, batches)) <= 64 * 50
+    assert [r for b in batches for r in b["row"].to_pylist()[::50]] == list(range(1000))
