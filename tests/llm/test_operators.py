@@ -65,6 +65,14 @@ def test_the_cells_of_fingerprints_are_not_broadcast(spark, capsys):
     assert {tuple(r) for r in links.collect()} == {(0, 1), (0, 1 << 40), (1, 1 << 40)}
 
 
+def test_the_groups_of_fingerprints_are_not_broadcast(docs, capsys):
+    groups = simhash.near_groups(docs)
+    capsys.readouterr()
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert groups.count() == docs.count()
+
+
 def test_near_copies_are_dropped_by_row(spark):
     one, two, three = (prose(i, 400) for i in (31, 32, 33))
     rows = [(5, one), (7, one.upper()), (7, two), (None, one), (None, three), (None, three.upper()),
