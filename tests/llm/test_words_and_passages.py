@@ -117,3 +117,18 @@ def test_results_of_few_texts_are_held_at_a_time():
     batches = list(work(iter([texts])))
     assert max(map(len, batches)) <= 64 * 50
     assert [r for b in batches for r in b["row"].to_pylist()[::50]] == list(range(1000))
+
+
+def test_strings_are_compared_in_few_blocks(texts):
+    for text in (max((t or "" for t in texts[7:]), key=len).encode(), b"a" * 900, b"short"):
+        every = repeats.anchored(text, 400)
+        for span in repeats.SPANS:
+            found = every.split(span)
+            starts = [i for a, b in zip(found.at, found.until) for i in range(a, b)]
+            assert sorted(starts) == list(range(max(0, len(text) - 399)))
+    random_text = random.Random(1).randbytes(100_000)
+    assert len(repeats.anchored(random_text, 400).split(64).at) < len(random_text) / 40
+    passage, span = random_text[:1200], 8
+    parts = [repeats.common_parts(t, repeats.anchored(t, 400).split(span), 400, span).tolist()
+             for t in (b"x" + passage, random_text[-500:] + passage)]
+    assert len(set(parts[0]) - set(parts[1])) <= 1
