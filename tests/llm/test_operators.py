@@ -158,6 +158,16 @@ def test_word_ids_are_those_of_the_library():
         assert memoryview(ids.encode(text.encode())).cast("I").tolist() == expected, text
 
 
+def test_frequent_words_stay_known(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    ids = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids.encode(b"river stone")
+    for text in ("a b c d e f g h i j k l m n o p q r s t", "\u00e9t\u00e9 \u017e\u00eft\u00f8 \u00b5 \u01c6", "light"):
+        expected = ids.encoder.encode(text, add_special_tokens=False).ids
+        assert memoryview(ids.encode(text.encode())).cast("I").tolist() == expected
+    assert {b"river", b"stone"} <= ids.known.keys() and len(ids.known) <= 20
+
+
 def test_every_prefix_has_the_library_count():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
