@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import collocations, repeats, spelling
+from ledgerlens.llm.common import stored
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -132,3 +133,23 @@ def test_strings_are_compared_in_few_blocks(texts):
     parts = [repeats.common_parts(t, repeats.anchored(t, 400).split(span), 400, span).tolist()
              for t in (b"x" + passage, random_text[-500:] + passage)]
     assert len(set(parts[0]) - set(parts[1])) <= 1
+
+
+def test_strings_are_compared_only_at_the_edges_of_passages(spark, monkeypatch):
+    # Random texts made up for the test; two in three share a passage with others.
+    rng = random.Random(2)
+    passages = ["".join(rng.choices("abcdefgh ", k=700)) for _ in range(20)]
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)) + (passages[i % 20] if i % 3 else "") + f"<{i}>" * 9
+             for i in range(240)]
+    compared = []
+
+    def counting(df, name, *options):
+        table = stored(df, name, *options)
+        if name == "blocks":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeats, "stored", counting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string")
+    assert repeats.repeated_ranges(docs, 400).count() == 160
+    assert compared[-1] < 160 * 2 * 8 * 2  # two edges each, in blocks of 8 strings, and as many by chance
