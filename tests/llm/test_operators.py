@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import gzip
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -168,6 +169,23 @@ def test_frequent_words_stay_known(monkeypatch):
     assert {b"river", b"stone"} <= ids.known.keys() and len(ids.known) <= 20
 
 
+def test_rare_words_do_not_displace_others(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    ids, encoded = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+
+    class Counted:
+        def tokenize(self, word, model=ids.model):
+            encoded.append(word)
+            return model.tokenize(word)
+
+    ids.model = Counted()
+    rare = ["".join(w) for w in itertools.product("abcdef", repeat=3)]
+    ids.encode(" ".join(rare[:15]).encode())
+    for word in rare[15:]:
+        ids.encode(f"often {word}".encode())
+    assert encoded.count("often") <= 2 and len(encoded) <= len(rare) + 2
+
+
 def test_every_prefix_has_the_library_count():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
